@@ -17,20 +17,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+from quarry.sources.storage import finished_attempts
 
 
 def finished(spark: SparkSession, folder: str) -> str | None:
-    """A completed attempt below ``folder`` (one holding a _SUCCESS marker), if any."""
-    fs, jvm = _fs(spark, folder)
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS"))
-    if not found:
-        return None
-    return sorted(str(s.getPath().getParent().toString()) for s in found)[0]
+    """A completed attempt below ``folder``, if any."""
+    done = finished_attempts(spark, folder)
+    return done[0] if done else None
 
 
 def _write_once(df: DataFrame, folder: str) -> str:
