@@ -68,9 +68,12 @@ def fitted_q(transitions: DataFrame, run_dir: str, gamma: float = 0.95, rounds:
                       F.sum("n").alias("n")))
         path = _write_once(new_q, f"{run_dir}/round={k + 1}")
         new_q = spark.read.parquet(path)
-        change = (new_q.alias("a").join(q.alias("b"), ["state", "action"])
-                  .agg(F.avg((F.col("a.q") - F.col("b.q")) ** 2)).first()[0])
-        max_q = new_q.groupBy("state").agg(F.max("q").alias("m")).agg(F.avg("m")).first()[0]
+        per_state = (new_q.alias("a").join(q.alias("b"), ["state", "action"])
+                     .groupBy("state")
+                     .agg(F.max("a.q").alias("_m"), F.sum((F.col("a.q") - F.col("b.q")) ** 2).alias("_sq"),
+                          F.count(F.lit(1)).alias("_n")))
+        summary = per_state.agg(F.sum("_sq") / F.sum("_n"), F.avg("_m")).first()
+        change, max_q = summary[0], summary[1]
         metrics = spark.createDataFrame([(k + 1, change, max_q)],
                                         "round int, mean_sq_change double, mean_max_q double")
         _write_once(metrics, f"{run_dir}/metrics/round={k + 1}")
