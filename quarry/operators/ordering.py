@@ -27,25 +27,34 @@ def bucket_offsets(counts: DataFrame, group_cols: list[str], bucket_col: str,
     return counts.withColumn(offset_col, F.coalesce(F.sum(count_col).over(w), F.lit(0)))
 
 
-def rank_by_uniform_key(df: DataFrame, key: Column, tiebreak: list[str], n_rows: int,
-                        rows_per_bucket: int = 1_000_000, rank_col: str = "rank",
-                        key_max: float = 4294967296.0) -> DataFrame:
-    """0-based position of each row ordered by (key, *tiebreak).
+def rank_by_uniform_key(df: DataFrame, key: Column, tiebreak: list[str], n_buckets: int | None = None,
+                        rank_col: str = "rank", key_max: float = 4294967296.0) -> tuple[DataFrame, int]:
+    """0-based position of each row ordered by (key, *tiebreak), and the row count.
 
     ``key`` is a numeric column spread evenly over [0, key_max) (for example a
     keyed hash), so equal-width buckets of the key hold about equally many
-    rows.  ``n_rows`` sizes the bucket count.
+    rows.  One pass counts the rows per bucket (a table of ``n_buckets``
+    rows, by default the shuffle partition count); the offsets are summed on
+    the driver and joined back as a broadcast, and rows are ranked inside
+    their bucket by an ordinary partitioned window.
     """
-    n_buckets = max(1, -(-n_rows // rows_per_bucket))
+    spark = df.sparkSession
+    n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tmp = df.withColumn("_key", key).withColumn(
         "_bucket", F.least(F.lit(n_buckets - 1),
                            F.floor(F.col("_key") * F.lit(n_buckets / key_max)).cast("int")))
-    counts = tmp.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = F.broadcast(bucket_offsets(counts, [], "_bucket", "_n").select("_bucket", "_offset"))
+    sizes = sorted((r["_bucket"], r["_n"]) for r in
+                   tmp.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).collect())
+    offsets, total = [], 0
+    for bucket, n in sizes:
+        offsets.append((bucket, total))
+        total += n
+    table = F.broadcast(spark.createDataFrame(offsets or [(0, 0)], "_bucket int, _offset long"))
     w = Window.partitionBy("_bucket").orderBy("_key", *tiebreak)
-    return (tmp.join(offsets, "_bucket")
-            .withColumn(rank_col, F.col("_offset") + F.row_number().over(w) - 1)
-            .drop("_key", "_bucket", "_offset"))
+    ranked = (tmp.join(table, "_bucket")
+              .withColumn(rank_col, F.col("_offset") + F.row_number().over(w) - 1)
+              .drop("_key", "_bucket", "_offset"))
+    return ranked, total
 
 
 def global_row_number(df: DataFrame, order_cols: list[str], rank_col: str = "seq",

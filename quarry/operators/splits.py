@@ -28,9 +28,8 @@ def exact_split(items: DataFrame, key: str, test: float = 0.2, val: float = 0.0,
     gathers all items in one task, and the result does not depend on how the
     input is partitioned.  ``items`` must hold one row per key.
     """
-    n = items.count()
+    ranked, n = rank_by_uniform_key(items, keyed_hash(seed, F.col(key)), [key], rank_col="_rank")
     n_test, n_val = split_sizes(n, test, val)
-    ranked = rank_by_uniform_key(items, keyed_hash(seed, F.col(key)), [key], n, rank_col="_rank")
     split = (F.when(F.col("_rank") < n_test, "test")
              .when(F.col("_rank") < n_test + n_val, "val").otherwise("train"))
     return ranked.withColumn(split_col, split).drop("_rank")
