@@ -65,10 +65,10 @@ def evasive_action(player: Column, monsters: Column, legal: Column) -> Column:
 def greedy_action(q: Column, legal: Column) -> Column:
     """Legal action of highest value q[a - 1], smallest id on ties."""
     best = F.array_max(F.transform(legal, lambda a: F.struct(
-        F.element_at(q, a).alias("q"), (-a).alias("neg_a"))))
+        F.try_element_at(q, a).alias("q"), (-a).alias("neg_a"))))
     return -best["neg_a"]
 
 
 def pick(legal: Column, u: Column) -> Column:
     """legal[floor(u * size(legal))], 0-based, for u in [0, 1)."""
-    return F.element_at(legal, (F.floor(u * F.size(legal)) + 1).cast("int"))
+    return F.try_element_at(legal, (F.floor(u * F.size(legal)) + 1).cast("int"))

@@ -151,3 +151,17 @@ def search_page_coverage(pages: DataFrame, suffix: str = "-Chicago-IL") -> DataF
             .select("area", F.col("page").cast("int"), "url",
                     F.coalesce("n_fetches", F.lit(0)).alias("n_fetches"),
                     F.coalesce("_ok", F.lit(False)).alias("ok")))
+
+
+def page_urls(areas: DataFrame, base: str, suffix: str = "-Chicago-IL", pages=(8, 10)) -> DataFrame:
+    """Search URLs base + slug + suffix + '/' + n + '_p/' for each area name and page n in ``pages``
+    (inclusive); the slug is the name with spaces as hyphens."""
+    first, last = pages
+    slug = F.regexp_replace(F.col("name"), " ", "-")
+    rows = areas.select(F.col("name").alias("area"), slug.alias("_slug"),
+                        F.explode(F.sequence(F.lit(first), F.lit(max(first, last)))).alias("page"))
+    if last < first:
+        rows = rows.filter(F.lit(False))
+    return rows.select("area", "page", F.concat(F.lit(base), "_slug", F.lit(suffix + "/"),
+                                                F.col("page").cast("string"), F.lit("_p/")).alias("url"))
+

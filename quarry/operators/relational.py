@@ -135,3 +135,25 @@ def income_vs_restaurants(city: DataFrame, rest_by_city: DataFrame) -> DataFrame
     return (city.join(counts, F.col("City") == F.col("_rcity"))
             .select("State_Name", "City", F.col("avg_median").alias("Median"), "count")
             .orderBy("count"))
+
+
+def preview(df: DataFrame, n: int = 20, order_by=None) -> DataFrame:
+    """The first ``n`` rows by ``order_by`` (all columns when not given): a top-k, not a full sort."""
+    keys = order_by or df.columns
+    return df.orderBy(*keys).limit(n)
+
+
+def union_batches(*dfs: DataFrame) -> DataFrame:
+    """Bag union aligned by column name; a batch missing columns (or all of them) gets NULLs."""
+    non_empty = [d for d in dfs if d.columns]
+    if not non_empty:
+        raise ValueError("no batch has columns")
+    out = non_empty[0]
+    for d in non_empty[1:]:
+        out = out.unionByName(d, allowMissingColumns=True)
+    return out
+
+
+def lowercase_text(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
+    return df.withColumn(out or col, F.lower(F.col(col)))
+

@@ -10,12 +10,12 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.functions import grid
 from quarry.operators import trajectories as tr
 from quarry.operators.fitted_q import fitted_q as _fitted_q
 from quarry.session import job_dir
+from quarry.sources import files
 from quarry.sources.tables import read_table
 
 FIELD = (10, 10)
@@ -42,24 +42,10 @@ def load_episode_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_episode_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one JSON line per episode (observations in step order) and read it back flattened.
-
-    An episode is capped by the move limit, so its observation list is bounded.
-    """
-    cols = ["t", "action", "player", "monsters", "diamonds", "walls", "end_game"]
-    logs = episode_logs(spark, data_dir)
-    docs = (logs.groupBy("episode_id")
-            .agg(F.max_by("policy", "t").alias("policy"),
-                 F.array_sort(F.collect_list(F.struct(*cols))).alias("observations")))
+    """Write one JSON line per episode (observations in step order) and read it back flattened."""
     out = job_dir(spark, "episode_json")
-    docs.write.json(out)
-    schema = T.StructType([
-        T.StructField("episode_id", T.LongType()), T.StructField("policy", T.StringType()),
-        T.StructField("observations", T.ArrayType(logs.select(F.struct(*cols).alias("o")).schema["o"].dataType))])
-    back = spark.read.schema(schema).json(out)
-    return (back.select("episode_id", "policy", F.explode("observations").alias("o"))
-            .select("episode_id", "o.t", "policy", "o.action", "o.player", "o.monsters", "o.diamonds",
-                    "o.walls", "o.end_game"))
+    files.write_episode_logs(episode_logs(spark, data_dir), out)
+    return files.read_episode_logs(spark, out)
 
 
 def score_steps(spark: SparkSession, data_dir: str) -> DataFrame:
