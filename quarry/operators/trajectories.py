@@ -192,11 +192,21 @@ def mean_max_q(logs: DataFrame) -> DataFrame:
 
 def double_q_targets(transitions: DataFrame, gamma: float = 0.95) -> DataFrame:
     """y = r + (1 - done) * gamma * Q_target(s')[argmax Q_online(s')], written into Q_online(s)."""
-    rows = transitions.filter(F.col("q_online").isNotNull() & F.col("next_q_online").isNotNull()
-                              & F.col("next_q_target").isNotNull())
+    rows = transitions.filter(F.col("q_online").isNotNull() & F.col("q_target").isNotNull()
+                              & F.col("next_q_online").isNotNull() & F.col("next_q_target").isNotNull())
     b = F.array_position(F.col("next_q_online"), F.array_max("next_q_online"))
     done = F.col("done").cast("double")
     y = F.col("reward") + (F.lit(1.0) - done) * F.lit(gamma) * F.element_at("next_q_target", b.cast("int")).cast("double")
     target = F.transform("q_online", lambda x, i: F.when(i == F.col("action") - 1, F.col("y")).otherwise(x.cast("double")))
     return (rows.withColumn("y", y)
             .select("episode_id", "t", "action", "y", target.alias("target_q")))
+
+
+def policy_score_gap(summary: DataFrame, baseline: str = "random") -> DataFrame:
+    """Each policy's mean and median score minus those of the baseline policy."""
+    base = summary.filter(F.col("policy") == baseline).select("mean_score", "median_score").first()
+    mean0 = F.lit(base["mean_score"] if base else None).cast("double")
+    median0 = F.lit(base["median_score"] if base else None).cast("double")
+    return summary.select("policy", "n_episodes", (F.col("mean_score") - mean0).alias("mean_gap"),
+                          (F.col("median_score") - median0).alias("median_gap"))
+

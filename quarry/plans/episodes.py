@@ -67,6 +67,11 @@ def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.score_summary(episode_score_table(spark, data_dir))
 
 
+def policy_score_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per policy, how far its mean and median episode score lie above the random policy's."""
+    return tr.policy_score_gap(tr.score_summary(episode_score_table(spark, data_dir)))
+
+
 def episode_score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate score percentiles per policy from mergeable sketches."""
     return tr.score_percentiles(episode_score_table(spark, data_dir))
@@ -195,6 +200,12 @@ SELECT policy, count(*) AS n_episodes, avg(score) AS mean_score, median(score)::
 FROM ({EPISODE_SCORES_SQL}) WHERE complete GROUP BY policy
 """
 
+POLICY_SCORE_GAP_SQL = f"""
+WITH s AS ({SCORE_SUMMARY_SQL}), b AS (SELECT mean_score AS bm, median_score AS bd FROM s WHERE policy = 'random')
+SELECT policy, n_episodes, mean_score - (SELECT bm FROM b) AS mean_gap, median_score - (SELECT bd FROM b) AS median_gap
+FROM s
+"""
+
 STATE_FEATURES_SQL = f"""
 SELECT episode_id, t,
        list_concat(player::DOUBLE[], flatten(monsters)::DOUBLE[], flatten(diamonds)::DOUBLE[],
@@ -259,7 +270,7 @@ SELECT episode_id, t, {_FEATS.format(p='player', m='monsters', d='diamonds', w='
        coalesce(action, CASE WHEN abs(np[1] - player[1]) <= 1 AND abs(np[2] - player[2]) <= 1
                              THEN (1 - (np[1] - player[1])) * 3 + (np[2] - player[2]) + 2 ELSE 5 END)::INTEGER AS action,
        nr::DOUBLE AS reward, {_FEATS.format(p='np', m='nm', d='nd', w='nw')} AS next_state, ne AS done,
-       nl AS stored_at, q_online, nqo, nqt
+       nl AS stored_at, q_online, q_target, nqo, nqt
 FROM n WHERE nt IS NOT NULL
 """
 
@@ -286,7 +297,8 @@ ORDER BY ('0x' || substr(md5('42:' || episode_id || ':' || t), 1, 8))::BIGINT, e
 
 DOUBLE_Q_TARGETS_SQL = f"""
 WITH r AS (SELECT *, reward + (1 - done::INTEGER) * 0.95 * nqt[list_position(nqo, list_max(nqo))]::DOUBLE AS y
-           FROM ({_TRANSITIONS}) WHERE q_online IS NOT NULL AND nqo IS NOT NULL AND nqt IS NOT NULL)
+           FROM ({_TRANSITIONS}) WHERE q_online IS NOT NULL AND q_target IS NOT NULL AND nqo IS NOT NULL
+             AND nqt IS NOT NULL)
 SELECT episode_id, t, action, y,
        list_transform(q_online, lambda x, i: CASE WHEN i = action THEN y ELSE x::DOUBLE END) AS target_q
 FROM r

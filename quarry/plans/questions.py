@@ -7,7 +7,7 @@ the question table drop out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import metrics as m
@@ -98,6 +98,18 @@ def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.accuracy(scored_rows(spark, data_dir))
 
 
+def worst_predictions(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Per model, the k scored questions whose score lies farthest from their label (ties by qid).
+
+    A top-k report: each model's list is a bounded window rank over the
+    scored rows, which Spark computes per model with a top-k filter.
+    """
+    scored = scored_rows(spark, data_dir).withColumn("error", F.abs(F.col("score") - F.col("label")))
+    w = Window.partitionBy("model_id").orderBy(F.col("error").desc(), F.col("qid"))
+    return (scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+            .select("model_id", F.col("rank").cast("int"), "qid", "label", "score", "error"))
+
+
 # --- the same results in SQL -------------------------------------------------------
 
 SCORED_SQL = """
@@ -204,3 +216,12 @@ SELECT model_id, avg(CASE WHEN (CASE WHEN score > 0.5 THEN 1 ELSE 0 END) = label
        count(*) AS n
 FROM ({SCORED_SQL}) GROUP BY model_id
 """
+
+WORST_PREDICTIONS_SQL = f"""
+SELECT model_id, rank::INTEGER AS rank, qid, label, score, error FROM (
+  SELECT model_id, qid, label, score, abs(score - label) AS error,
+         row_number() OVER (PARTITION BY model_id ORDER BY abs(score - label) DESC, qid) AS rank
+  FROM ({SCORED_SQL}))
+WHERE rank <= 20
+"""
+

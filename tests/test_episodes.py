@@ -52,10 +52,10 @@ def test_epsilon_schedule_points(spark):
 
 
 def test_double_q_target(spark):
-    df = spark.createDataFrame([(1, 0, 1, 1.0, False, [0.0, 0.0], [1.0, 3.0], [10.0, 2.0]),
-                                (1, 1, 2, 1.0, True, [0.0, 0.0], [1.0, 3.0], [10.0, 2.0])],
-                               "episode_id long, t int, action int, reward double, done boolean, "
-                               "q_online array<float>, next_q_online array<float>, next_q_target array<float>")
+    df = spark.createDataFrame([(1, 0, 1, 1.0, False, [0.0, 0.0], [0.0, 0.0], [1.0, 3.0], [10.0, 2.0]),
+                                (1, 1, 2, 1.0, True, [0.0, 0.0], [0.0, 0.0], [1.0, 3.0], [10.0, 2.0])],
+                               "episode_id long, t int, action int, reward double, done boolean, q_online array<float>, "
+                               "q_target array<float>, next_q_online array<float>, next_q_target array<float>")
     got = {r.t: (r.y, r.target_q) for r in tr.double_q_targets(df).collect()}
     assert got[0][0] == pytest.approx(2.9) and got[0][1] == pytest.approx([2.9, 0.0])
     assert got[1] == (1.0, [0.0, 1.0])
@@ -108,3 +108,9 @@ def test_percentiles_are_within_rank_error(spark, sf001):
         target = math.ceil(r.p * n)
         ranks = [i + 1 for i, v in enumerate(vals) if v == r.value]
         assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_policy_gap_matches_sql(spark, which):
+    data_dir = f"{data_root()}/{which}"
+    assert_frames_match(ep.policy_score_gap(spark, data_dir), sql_rows(duck(data_dir), ep.POLICY_SCORE_GAP_SQL))

@@ -53,3 +53,9 @@ def test_threshold_is_strict(spark):
     df = spark.createDataFrame([("m", 0, 0.5), ("m", 1, 0.51)], "model_id string, label int, score double")
     row = m.f1_score(df).collect()[0]
     assert (row.tp, row.fp, row.fn, row.f1) == (1, 0, 0, 1.0)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_worst_predictions_match_sql(spark, which):
+    data_dir = f"{data_root()}/{which}"
+    assert_frames_match(plans.worst_predictions(spark, data_dir), sql_rows(duck(data_dir), plans.WORST_PREDICTIONS_SQL))
