@@ -56,6 +56,19 @@ def fit_word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
+def rating_model(features: str = "wordVectors", label: str = "label") -> LogisticRegression:
+    """Multinomial logistic regression by L-BFGS: 100 iterations, no intercept, no penalty.
+
+    The classes are taken from the labels present in the training rows.
+    """
+    return LogisticRegression(featuresCol=features, labelCol=label, family="multinomial",
+                              fitIntercept=False, regParam=0.0, maxIter=100)
+
+
+def fit_rating_model(train: DataFrame, features: str = "wordVectors", label: str = "label"):
+    return rating_model(features, label).fit(train)
+
+
 def star_rating_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict restaurant review stars from text; returns test rows with label and prediction.
 
@@ -70,9 +83,7 @@ def star_rating_job(spark: SparkSession, data_dir: str) -> DataFrame:
             .dropDuplicates(["review_id"]))
     data = _filtered(rows).select("review_id", "filtered", "label", "split")
     train = data.filter(F.col("split") == "train").cache()
-    lr = LogisticRegression(featuresCol="wordVectors", labelCol="label", family="multinomial",
-                            fitIntercept=False, regParam=0.0, maxIter=100)
-    model = Pipeline(stages=[word2vec(), lr]).fit(train)
+    model = Pipeline(stages=[word2vec(), rating_model()]).fit(train)
     model.save(f"{out}/model")
     scored = model.transform(data.filter(F.col("split") == "test")).select("review_id", "label", "prediction")
     scored.write.parquet(f"{out}/test_predictions")
