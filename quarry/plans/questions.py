@@ -112,9 +112,13 @@ def worst_predictions(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
 
 # --- the same results in SQL -------------------------------------------------------
 
-SCORED_SQL = """
+# DuckDB can mis-evaluate isnan() in a WHERE clause over Parquet scans, so real
+# scores are tested through their text form.
+_REAL_SCORE = "CAST(score AS VARCHAR) NOT IN ('nan', '-nan')"
+
+SCORED_SQL = f"""
 SELECT p.qid, p.model_id, p.score, q.target AS label
-FROM (SELECT DISTINCT qid, model_id, score FROM predictions WHERE NOT isnan(score)) p
+FROM (SELECT DISTINCT qid, model_id, score FROM predictions WHERE {_REAL_SCORE}) p
 JOIN (SELECT DISTINCT qid, target FROM questions) q USING (qid)
 """
 
@@ -137,9 +141,9 @@ SELECT target, count, sum(count) OVER () AS total,
 FROM c
 """
 
-APPLY_THRESHOLD_SQL = """
+APPLY_THRESHOLD_SQL = f"""
 SELECT DISTINCT qid, model_id, score, CASE WHEN score > 0.5 THEN 1 ELSE 0 END AS predicted
-FROM predictions WHERE NOT isnan(score)
+FROM predictions WHERE {_REAL_SCORE}
 """
 
 ROC_CURVE_SQL = f"""

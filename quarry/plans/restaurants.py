@@ -134,9 +134,11 @@ SELECT * FROM (
 WHERE rank <= 5
 """
 
+# Present means non-NULL and, for coordinates, not NaN (tested through the text form,
+# since DuckDB can mis-evaluate isnan() in a WHERE clause over Parquet scans).
 _KEPT_BUSINESS = ("(state IS NOT NULL OR city IS NOT NULL OR business_id IS NOT NULL "
-                  "OR (latitude IS NOT NULL AND NOT isnan(latitude)) "
-                  "OR (longitude IS NOT NULL AND NOT isnan(longitude)))")
+                  "OR CAST(latitude AS VARCHAR) NOT IN ('nan', '-nan') "
+                  "OR CAST(longitude AS VARCHAR) NOT IN ('nan', '-nan'))")
 
 INGEST_INCOME_SQL = "SELECT " + ", ".join(INCOME_COLUMNS) + " FROM income"
 
