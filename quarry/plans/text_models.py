@@ -222,11 +222,12 @@ def ngram_pool_features(spark: SparkSession, data_dir: str, filters=None) -> Dat
     rows), so it is shipped to executors once as a broadcast; each Arrow batch
     of id sequences is embedded and convolved with NumPy in chunks.
     """
-    rows = embedding_matrix(spark, data_dir).select("id", "vector").collect()
-    dim = len(rows[0]["vector"])
-    table = np.zeros((max(r["id"] for r in rows) + 1, dim), dtype=np.float32)
-    for r in rows:
-        table[r["id"]] = r["vector"]
+    arrow = embedding_matrix(spark, data_dir).select("id", "vector").toArrow()
+    ids = arrow.column("id").to_numpy()
+    flat = arrow.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    dim = flat.size // max(len(ids), 1)
+    table = np.zeros((int(ids.max()) + 1, dim), dtype=np.float32)
+    table[ids] = flat.reshape(len(ids), dim)
     shipped = spark.sparkContext.broadcast((table, filters or ngram_filters(dim=dim)))
 
     @pandas_udf(T.ArrayType(T.FloatType()))
