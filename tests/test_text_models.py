@@ -56,3 +56,10 @@ def test_ngram_pooling_matches_direct_loop():
             feats += [max(resp[f * (10 - w + 1):(f + 1) * (10 - w + 1)]) for f in range(5)]
         want.append(feats)
     assert np.allclose(got, np.array(want), atol=1e-5)
+
+
+def test_ngram_features_job(spark, sf001):
+    rows = tm.ngram_pool_features(spark, sf001).collect()
+    qids = {r.qid for r in spark.read.parquet(f"{sf001}/questions.parquet").select("qid").distinct().collect()}
+    assert {r.qid for r in rows} == qids and len(rows) == len(qids)
+    assert all(len(r.features) == 4 * 128 and min(r.features) >= 0.0 for r in rows)
