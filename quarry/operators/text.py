@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
+
 from pyspark.ml.feature import StopWordsRemover, Tokenizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
 from quarry.functions.text import pad_left
 
@@ -33,12 +38,6 @@ def remove_stop_words(df: DataFrame, col: str, out: str = "filtered") -> DataFra
     return remover.transform(df)
 
 
-def sized_broadcast(small: DataFrame, row_bytes: int, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """``small`` marked for broadcast when its measured row count fits the byte budget."""
-    n = small.count()
-    return F.broadcast(small) if n * row_bytes <= limit else small
-
-
 def fit_vocabulary(tokens: DataFrame, order_cols: list[str], col: str = "tokens",
                    num_words: int = 50000) -> DataFrame:
     """Word ids from 1 by descending count; ties go to the earlier first occurrence.
@@ -164,12 +163,47 @@ def document_vectors(tokens: DataFrame, vectors: DataFrame, key: str, col: str =
     """Sum of the known word vectors of each row divided by its number of tokens.
 
     Unknown tokens count in the divisor; rows with no known token get zeros.
-    The per-row sum is Spark ML's ``Summarizer`` over the exploded tokens,
-    combined map-side since a row's tokens stay in one partition.
+    When the vector table fits the broadcast budget (its row count is checked
+    first) it is shipped to executors once and each Arrow batch of token
+    lists is summed with NumPy, so no token row is ever shuffled.  A larger
+    table falls back to exploding the tokens, joining the vectors and summing
+    them per row with Spark ML's ``Summarizer``.
     Columns: key, vector (array<double>), n_tokens, n_known.
     """
+    n_vectors = vectors.count()
+    if n_vectors * (dim * 4 + 64) <= BROADCAST_LIMIT_BYTES:
+        return _document_vectors_broadcast(tokens, vectors, key, col, dim)
+    return _document_vectors_join(tokens, vectors, key, col, dim)
+
+
+def _document_vectors_broadcast(tokens: DataFrame, vectors: DataFrame, key: str, col: str,
+                                dim: int) -> DataFrame:
+    arrow = vectors.select("word", "vector").toArrow()
+    words = arrow.column("word").to_pylist()
+    flat = arrow.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    matrix = flat.astype(np.float64).reshape(len(words), dim) if words else np.zeros((0, dim))
+    shipped = tokens.sparkSession.sparkContext.broadcast(({w: i for i, w in enumerate(words)}, matrix))
+    schema = T.StructType([T.StructField("vector", T.ArrayType(T.DoubleType())),
+                           T.StructField("n_known", T.IntegerType())])
+
+    @pandas_udf(schema)
+    def embed(lists: pd.Series) -> pd.DataFrame:
+        index, mat = shipped.value
+        out_vec, out_known = [], []
+        for toks in lists:
+            n = len(toks)
+            hits = [index[t] for t in toks if t in index]
+            out_known.append(len(hits))
+            out_vec.append(mat[hits].sum(axis=0) / n if hits else np.zeros(dim))
+        return pd.DataFrame({"vector": out_vec, "n_known": out_known})
+
+    return (tokens.select(key, F.size(col).cast("int").alias("n_tokens"), embed(F.col(col)).alias("_e"))
+            .select(key, "_e.vector", "n_tokens", "_e.n_known"))
+
+
+def _document_vectors_join(tokens: DataFrame, vectors: DataFrame, key: str, col: str, dim: int) -> DataFrame:
     base = tokens.select(key, F.size(col).cast("int").alias("n_tokens"), col)
-    vec = sized_broadcast(vectors.select("word", array_to_vector("vector").alias("_v")), dim * 4 + 64)
+    vec = vectors.select("word", array_to_vector("vector").alias("_v"))
     known = base.select(key, F.explode(col).alias("word")).join(vec, "word")
     sums = known.groupBy(key).agg(Summarizer.sum(F.col("_v")).alias("_sum"),
                                   F.count(F.lit(1)).cast("int").alias("n_known"))

@@ -72,3 +72,16 @@ def test_embedding_matrix_uses_pretrained_and_draws(spark, sf001):
             assert r.word not in vectors
     again = {r.id: r.vector for r in qt.embedding_matrix(spark, sf001).collect()}
     assert all(again[r.id] == r.vector for r in m)
+
+
+def test_document_vector_paths_agree(spark, sf001):
+    reviews = spark.read.parquet(f"{sf001}/review.parquet").select("review_id", "text").filter("text IS NOT NULL") \
+        .dropDuplicates(["review_id"])
+    toks = tx.remove_stop_words(tx.whitespace_tokens(reviews, "text"), "tokens", "filtered").select("review_id", "filtered")
+    vecs = qt.word_vectors(spark, sf001)
+    a = {r.review_id: r for r in tx._document_vectors_broadcast(toks, vecs, "review_id", "filtered", 300).collect()}
+    b = {r.review_id: r for r in tx._document_vectors_join(toks, vecs, "review_id", "filtered", 300).collect()}
+    assert a.keys() == b.keys()
+    for k, r in a.items():
+        assert (r.n_tokens, r.n_known) == (b[k].n_tokens, b[k].n_known)
+        assert r.vector == pytest.approx(b[k].vector, abs=1e-9)
