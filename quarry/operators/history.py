@@ -59,7 +59,10 @@ def learning_curves(history: DataFrame) -> DataFrame:
     fell against epoch - 1; any missing or NaN value makes it false.
     """
     w = Window.partitionBy("run_id").orderBy("epoch")
-    prev = lambda c: F.lag(c).over(w)
+
+    def prev(c):
+        return F.lag(c).over(w)
+
     cur_ok = _real("loss") & _real("val_loss")
     prev_ok = prev(F.col("loss")).isNotNull() & ~F.isnan(prev(F.col("loss"))) \
         & prev(F.col("val_loss")).isNotNull() & ~F.isnan(prev(F.col("val_loss")))

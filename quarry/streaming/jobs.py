@@ -55,12 +55,25 @@ def _batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(*done)
 
 
+REVIEW_COUNT_SCHEMA = T.StructType([
+    T.StructField("business_id", T.StringType()), T.StructField("n_reviews", T.LongType()),
+    T.StructField("mean_stars", T.DoubleType()), T.StructField("last_date", T.StringType())])
+
+
+def _latest_versions(spark: SparkSession, folder: str, schema: T.StructType, key: str) -> DataFrame:
+    """The newest published version of every key across the per-batch update folders."""
+    updates = _batches(spark, folder, T.StructType(schema.fields + [T.StructField("batch", T.LongType())]))
+    rest = [f for f in schema.fieldNames() if f != key]
+    latest = updates.groupBy(key).agg(F.max_by(F.struct(*rest), "batch").alias("_r"))
+    return latest.select(key, "_r.*")
+
+
 def review_counts_stream(spark: SparkSession, source_dir: str, pattern: str, out_dir: str,
                          max_files: int | None = None) -> DataFrame:
     """Per business: distinct reviews, their mean stars and the latest date, kept current.
 
-    Each batch publishes the complete, current table; the newest published
-    batch is the result.
+    Each batch publishes only the businesses it changed (update mode); the
+    result is every business's newest version.
     """
     reviews = read_stream(spark, source_dir, pattern, "review", max_files)
     counts = (reviews.dropDuplicates(["review_id"]).groupBy("business_id")
@@ -68,12 +81,11 @@ def review_counts_stream(spark: SparkSession, source_dir: str, pattern: str, out
                    F.max("date").alias("last_date")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{out_dir}/result/batch={batch_id:012d}")
+        batch.withColumn("batch", F.lit(batch_id).cast("long")) \
+            .write.parquet(f"{out_dir}/updates/batch={batch_id:012d}")
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{out_dir}/checkpoint")
-    done = finished_attempts(spark, f"{out_dir}/result")
-    schema = "business_id string, n_reviews bigint, mean_stars double, last_date string"
-    return spark.read.parquet(done[-1]) if done else spark.createDataFrame([], schema)
+    _run(counts.writeStream.outputMode("update").foreachBatch(publish), f"{out_dir}/checkpoint")
+    return _latest_versions(spark, f"{out_dir}/updates", REVIEW_COUNT_SCHEMA, "business_id")
 
 
 def _episode_update(key, frames, state):
@@ -105,8 +117,8 @@ def episode_scores_stream(spark: SparkSession, source_dir: str, pattern: str, ou
                           max_files: int | None = None) -> DataFrame:
     """Episode scores kept current as observation logs arrive, late and repeated rows included.
 
-    Each batch appends the changed episodes' current scores; the result is
-    the latest score of every episode.
+    Each batch publishes the changed episodes' current scores (update mode);
+    the result is every episode's newest version.
     """
     obs = read_stream(spark, source_dir, pattern, "observations", max_files).select(
         "episode_id", "t", "policy", "player", "monsters", "diamonds", "end_game")
@@ -115,14 +127,11 @@ def episode_scores_stream(spark: SparkSession, source_dir: str, pattern: str, ou
         "Update", GroupStateTimeout.NoTimeout)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.parquet(f"{out_dir}/updates/batch={batch_id:012d}")
+        batch.withColumn("batch", F.lit(batch_id).cast("long")) \
+            .write.parquet(f"{out_dir}/updates/batch={batch_id:012d}")
 
     _run(scores.writeStream.outputMode("update").foreachBatch(publish), f"{out_dir}/checkpoint")
-    updates = _batches(spark, f"{out_dir}/updates", T.StructType(EPISODE_SCORE_SCHEMA.fields
-                                                                   + [T.StructField("batch", T.LongType())]))
-    latest = updates.groupBy("episode_id").agg(F.max_by(F.struct(*EPISODE_SCORE_SCHEMA.fieldNames()[1:]), "batch")
-                                                .alias("_r"))
-    return latest.select("episode_id", "_r.*")
+    return _latest_versions(spark, f"{out_dir}/updates", EPISODE_SCORE_SCHEMA, "episode_id")
 
 
 def listing_stream(spark: SparkSession, source_dir: str, pattern: str, out_dir: str,
