@@ -165,3 +165,22 @@ def page_urls(areas: DataFrame, base: str, suffix: str = "-Chicago-IL", pages=(8
     return rows.select("area", "page", F.concat(F.lit(base), "_slug", F.lit(suffix + "/"),
                                                 F.col("page").cast("string"), F.lit("_p/")).alias("url"))
 
+
+def price_per_sqft_by_area(listings: DataFrame, suffix: str = "-Chicago-IL", accuracy: int = 10000) -> DataFrame:
+    """Per search area: distinct kept listings with a price and an area, and their price per square foot.
+
+    ``listings`` are rows of ``extract_listings`` (they carry the page url,
+    whose path names the area).  A listing seen on several pages of one area
+    counts once.  The median is ``percentile_approx`` (rank error at most
+    n / accuracy), which merges bounded sketches instead of sorting an area's
+    rows in one task.
+    """
+    area = F.regexp_extract(F.col("url"), r"/homes/for_sale/(.+)" + suffix + r"/\d+_p/", 1)
+    kept = (filter_listings(listings).filter(F.col("Price").isNotNull() & (F.col("Sqrft") > 0))
+            .select(area.alias("area"), *LISTING_FIELDS).dropDuplicates())
+    ppsf = F.col("Price") / F.col("Sqrft")
+    return (kept.groupBy("area")
+            .agg(F.count(F.lit(1)).alias("n_listings"), F.avg(ppsf).alias("mean_ppsf"),
+                 F.percentile_approx(ppsf, 0.5, accuracy).alias("median_ppsf"),
+                 F.min(ppsf).alias("min_ppsf"), F.max(ppsf).alias("max_ppsf")))
+

@@ -186,3 +186,20 @@ def test_listings_match_python_reference(spark, which):
     assert_frames_match(lp.geocode_listings(spark, data_dir), (cols, expected))
     assert_frames_match(lp.listings_job(spark, data_dir), (cols, expected))
     assert_frames_match(lp.export_listings_csv(spark, data_dir), (cols, expected))
+
+
+def test_price_per_sqft_by_area(spark):
+    cards = {
+        ("http://h.example/homes/for_sale/Loop-Chicago-IL/1_p/", 0): _card(price="$300,000", info="2 bds, 1 ba, 1,000 sqft"),
+        ("http://h.example/homes/for_sale/Loop-Chicago-IL/2_p/", 0): _card(price="$300,000", info="2 bds, 1 ba, 1,000 sqft"),
+        ("http://h.example/homes/for_sale/Loop-Chicago-IL/2_p/", 1): _card(price="$500,000", info="3 bds, 2 ba, 2,000 sqft",
+                                                                          address="9 Oak St, Chicago, IL"),
+        ("http://h.example/homes/for_sale/Loop-Chicago-IL/3_p/", 0): _card(price="Contact agent"),
+        ("http://h.example/homes/for_sale/Hyde-Park-Chicago-IL/1_p/", 0): _card(price="$1.2M", info="4 bds, 3 ba, 3,000 sqft"),
+        ("http://h.example/homes/for_sale/Hyde-Park-Chicago-IL/1_p/", 1): _card(price="$200,000", info="1 bd, 1 ba, -- sqft"),
+    }
+    df = spark.createDataFrame([(u, p, c) for (u, p), c in cards.items()], "url string, pos int, card_html string") \
+        .withColumn("fetched_at", ls.F.current_timestamp())
+    got = {r.area: (r.n_listings, r.mean_ppsf, r.min_ppsf, r.max_ppsf)
+           for r in ls.price_per_sqft_by_area(ls.extract_listings(df)).collect()}
+    assert got == {"Loop": (2, 275.0, 250.0, 300.0), "Hyde-Park": (1, 400.0, 400.0, 400.0)}
