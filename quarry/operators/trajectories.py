@@ -27,15 +27,17 @@ def by_episode() -> Window:
 def clean_logs(obs: DataFrame) -> DataFrame:
     """One row per (episode_id, t), the earliest log time kept, with the episode's completeness.
 
-    Copies of a step collapse in one grouped aggregate (combined map-side);
-    completeness is a per-episode aggregate joined back.
+    The rows are hash-partitioned by episode once; the de-duplication by
+    (episode_id, t), the completeness flag and every later per-episode window
+    reuse that partitioning, so the whole episode pipeline shuffles the logs
+    a single time.
     """
-    steps = (obs.groupBy("episode_id", "t")
+    steps = (obs.repartition("episode_id").groupBy("episode_id", "t")
              .agg(F.min_by(F.struct(*OBS_FIELDS), "logged_at").alias("_r"),
                   F.min("logged_at").alias("logged_at"))
              .select("episode_id", "t", "_r.*", "logged_at"))
-    done = obs.groupBy("episode_id").agg(F.coalesce(F.max("end_game"), F.lit(False)).alias("complete"))
-    return steps.join(done, "episode_id")
+    whole = Window.partitionBy("episode_id")
+    return steps.withColumn("complete", F.coalesce(F.max("end_game").over(whole), F.lit(False)))
 
 
 def score_steps(logs: DataFrame, diamond: int = 10, survival: int = 1) -> DataFrame:
