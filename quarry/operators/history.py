@@ -13,9 +13,13 @@ METRICS = ["loss", "val_loss", "acc", "val_acc"]
 
 
 def latest_per_epoch(history: DataFrame) -> DataFrame:
-    """One row per (run_id, epoch): the one logged last.  Idempotent."""
+    """One row per (run_id, epoch): the one logged last.  Idempotent.
+
+    The rows are hash-partitioned by run, which also serves the per-run
+    windows of early stopping and learning curves without another shuffle.
+    """
     last = F.max_by(F.struct(*METRICS, "logged_at"), "logged_at")
-    return (history.groupBy("run_id", "epoch").agg(last.alias("_r"))
+    return (history.repartition("run_id").groupBy("run_id", "epoch").agg(last.alias("_r"))
             .select("run_id", "epoch", *[f"_r.{m}" for m in METRICS], "_r.logged_at"))
 
 
