@@ -22,9 +22,13 @@ def distinct_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct (qid, model_id) predictions with a non-NaN score, labelled by question target."""
+    """Distinct (qid, model_id) predictions with a non-NaN score, labelled by question target.
+
+    Predictions are hash-partitioned by qid once, which serves both their
+    de-duplication and the join with the questions.
+    """
     preds = (read_table(spark, data_dir, "predictions").filter(m.valid_score())
-             .dropDuplicates(["qid", "model_id"]))
+             .repartition("qid").dropDuplicates(["qid", "model_id"]))
     labels = distinct_questions(spark, data_dir).select("qid", F.col("target").alias("label"))
     return preds.join(labels, "qid")
 
