@@ -15,8 +15,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
+from quarry.session import BROADCAST_LIMIT_BYTES
 from quarry.sources.storage import finished_attempts
 
 
@@ -45,7 +47,14 @@ def fitted_q(transitions: DataFrame, run_dir: str, gamma: float = 0.95, rounds:
         grouped = (transitions.groupBy("state", "action", "next_state", "done")
                    .agg(F.sum("reward").alias("r_sum"), F.count(F.lit(1)).alias("n")))
         tpath = _write_once(grouped, f"{run_dir}/transitions")
-    trans = spark.read.parquet(tpath)
+    # Partitioned by state once and kept on executors: each round joins it with
+    # the broadcast per-state values and aggregates per (state, action) inside
+    # that partitioning, so the transitions are never shuffled again.  Lost
+    # partitions are re-read from the stored table.
+    trans = spark.read.parquet(tpath).repartition("state").persist(StorageLevel.MEMORY_AND_DISK)
+    n_states = trans.select("state").distinct().count()
+    width = len(trans.select("state").first()[0]) if n_states else 0
+    small_values = n_states * (8 * width + 64) <= BROADCAST_LIMIT_BYTES
 
     start, qpath = 0, None
     for k in range(rounds, 0, -1):
@@ -61,6 +70,7 @@ def fitted_q(transitions: DataFrame, run_dir: str, gamma: float = 0.95, rounds:
 
     for k in range(start, rounds):
         values = q.groupBy("state").agg(F.max("q").alias("v")).withColumnRenamed("state", "next_state")
+        values = F.broadcast(values) if small_values else values
         future = F.when(F.col("done"), F.lit(0.0)).otherwise(F.lit(gamma) * F.coalesce(F.col("v"), F.lit(0.0)))
         new_q = (trans.join(values, "next_state", "left")
                  .groupBy("state", "action")
@@ -78,4 +88,5 @@ def fitted_q(transitions: DataFrame, run_dir: str, gamma: float = 0.95, rounds:
                                         "round int, mean_sq_change double, mean_max_q double")
         _write_once(metrics, f"{run_dir}/metrics/round={k + 1}")
         q = new_q
+    trans.unpersist()
     return q.select("state", "action", "q", "n")

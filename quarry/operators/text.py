@@ -16,10 +16,8 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from quarry.functions.text import pad_left
+from quarry.session import BROADCAST_LIMIT_BYTES
 
-# A table this small may be copied to every executor for a join; beyond it the
-# join shuffles both sides (and adaptive execution splits skewed keys).
-BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
 
 
 def whitespace_tokens(df: DataFrame, col: str, out: str = "tokens") -> DataFrame:

@@ -23,6 +23,11 @@ RECOMMENDED_CONF = {
 }
 
 
+# A table may be copied to every executor for a join only when its measured
+# size is below this budget; beyond it jobs shuffle both sides instead.
+BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+
+
 def build_session(app_name: str = "quarry", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
