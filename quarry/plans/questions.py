@@ -36,16 +36,17 @@ def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load labelled questions into a typed table; rows with a target other than 0 or 1 go to quarantine.
 
-    Text is kept byte for byte.  Writes ``questions`` and ``quarantine`` below
-    one run folder and returns the stored questions.
+    Text is kept byte for byte.  Copies of a question collapse to one row per
+    qid, then valid and quarantined rows are written in one job partitioned
+    by ``status`` (quarantined rows carry a ``reason``); returns the valid ones.
     """
-    raw = read_table(spark, data_dir, "questions")
-    good = F.col("target").isin(0, 1)
-    out = job_dir(spark, "questions")
-    (raw.filter(~good | F.col("target").isNull())
-     .withColumn("reason", F.lit("target not 0 or 1")).write.parquet(f"{out}/quarantine"))
-    raw.filter(good).dropDuplicates(["qid"]).write.parquet(f"{out}/questions")
-    return spark.read.parquet(f"{out}/questions")
+    out = f"{job_dir(spark, 'questions')}/questions"
+    good = F.coalesce(F.col("target").isin(0, 1), F.lit(False))
+    (read_table(spark, data_dir, "questions").dropDuplicates(["qid"])
+     .withColumn("reason", F.when(~good, F.lit("target not 0 or 1")))
+     .withColumn("status", F.when(good, "valid").otherwise("quarantine"))
+     .write.partitionBy("status").parquet(out))
+    return spark.read.parquet(out).filter(F.col("status") == "valid").select("qid", "question_text", "target")
 
 
 def exact_split(spark: SparkSession, data_dir: str, test: float = 0.2, val: float = 0.0,

@@ -85,3 +85,22 @@ def test_document_vector_paths_agree(spark, sf001):
     for k, r in a.items():
         assert (r.n_tokens, r.n_known) == (b[k].n_tokens, b[k].n_known)
         assert r.vector == pytest.approx(b[k].vector, abs=1e-9)
+
+
+def test_review_ingest_quarantines_with_reasons(spark):
+    import tempfile
+    from quarry.sources.tables import SCHEMAS
+    # made-up review rows: one valid (stored twice), one with bad stars, one impossible date, one bad format
+    rows = [("r1", "u", "b", 4.0, 0, 0, 0, "fine", "2019-03-01 10:00:00"),
+            ("r1", "u", "b", 4.0, 0, 0, 0, "fine", "2019-03-01 10:00:00"),
+            ("r2", "u", "b", 6.0, 0, 0, 0, "odd", "2019-03-01 10:00:00"),
+            ("r3", "u", "b", 3.0, 0, 0, 0, "odd", "2019-02-30 10:00:00"),
+            ("r4", "u", "b", 2.0, 0, 0, 0, None, "2019-3-1 10:00")]
+    data_dir = tempfile.mkdtemp(prefix="reviews-")
+    spark.createDataFrame(rows, SCHEMAS["review"]).coalesce(1).write.parquet(f"{data_dir}/review.parquet")
+    valid = rv.ingest_reviews(spark, data_dir).collect()
+    assert [(r.review_id, str(r.review_ts)) for r in valid] == [("r1", "2019-03-01 10:00:00")]
+    table = spark.read.parquet(f"{spark.conf.get('spark.checkpoint.dir')}/quarry/reviews/*/review")
+    reasons = {r.review_id: r.reason for r in table.filter("status = 'quarantine'").collect()}
+    assert reasons["r2"] == "stars not 1-5" and reasons["r3"] == "date not a calendar time"
+    assert reasons["r4"] == "date not YYYY-MM-DD HH:MM:SS"
