@@ -98,9 +98,10 @@ def test_review_ingest_quarantines_with_reasons(spark):
             ("r4", "u", "b", 2.0, 0, 0, 0, None, "2019-3-1 10:00")]
     data_dir = tempfile.mkdtemp(prefix="reviews-")
     spark.createDataFrame(rows, SCHEMAS["review"]).coalesce(1).write.parquet(f"{data_dir}/review.parquet")
-    valid = rv.ingest_reviews(spark, data_dir).collect()
+    stored = rv.ingest_reviews(spark, data_dir)
+    valid = stored.collect()
     assert [(r.review_id, str(r.review_ts)) for r in valid] == [("r1", "2019-03-01 10:00:00")]
-    table = spark.read.parquet(f"{spark.conf.get('spark.checkpoint.dir')}/quarry/reviews/*/review")
+    table = spark.read.parquet(stored.inputFiles()[0].split("/status=")[0])
     reasons = {r.review_id: r.reason for r in table.filter("status = 'quarantine'").collect()}
     assert reasons["r2"] == "stars not 1-5" and reasons["r3"] == "date not a calendar time"
     assert reasons["r4"] == "date not YYYY-MM-DD HH:MM:SS"
