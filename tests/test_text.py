@@ -14,6 +14,7 @@ CASES = [
     (rv.restaurant_reviews, rv.RESTAURANT_REVIEWS_SQL),
     (rv.review_tokens, rv.REVIEW_TOKENS_SQL),
     (rv.review_filtered_tokens, rv.REVIEW_FILTERED_TOKENS_SQL),
+    (rv.review_document_vectors, rv.REVIEW_DOCUMENT_VECTORS_SQL),
     (qt.question_tokens, qt.QUESTION_TOKENS_SQL),
     (qt.fit_vocabulary, qt.FIT_VOCABULARY_SQL),
     (qt.encode_sequences, qt.ENCODE_SEQUENCES_SQL),
