@@ -63,3 +63,24 @@ def test_ngram_features_job(spark, sf001):
     qids = {r.qid for r in spark.read.parquet(f"{sf001}/questions.parquet").select("qid").distinct().collect()}
     assert {r.qid for r in rows} == qids and len(rows) == len(qids)
     assert all(len(r.features) == 4 * 128 and min(r.features) >= 0.0 for r in rows)
+
+
+def test_word_vectors_separate_sentiment(spark):
+    data_dir = f"{data_root()}/sf0.1"
+    vecs = {r.word: np.asarray(r.vector) for r in tm.fit_word2vec(spark, data_dir).collect()}
+    rows = tm._filtered(tm._training_reviews(spark, data_dir).filter("split = 'train' AND review_stars IS NOT NULL"))
+    per_word = (rows.select("review_stars", F.explode(F.array_distinct("filtered")).alias("word"))
+                .groupBy("word").agg(F.avg("review_stars").alias("s"), F.count(F.lit(1)).alias("n"))
+                .filter("n >= 20").collect())
+    scored = sorted((r.s, r.word) for r in per_word if r.word in vecs and r.word != "")
+    low, high = [w for _, w in scored[:15]], [w for _, w in scored[-15:]]
+
+    def cos(a, b):
+        return float(vecs[a] @ vecs[b] / (np.linalg.norm(vecs[a]) * np.linalg.norm(vecs[b])))
+
+    def mean(pairs):
+        return np.mean([cos(a, b) for a, b in pairs])
+
+    within = mean([(a, b) for g in (low, high) for i, a in enumerate(g) for b in g[i + 1:]])
+    across = mean([(a, b) for a in low for b in high])
+    assert within > across
