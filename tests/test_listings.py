@@ -203,3 +203,14 @@ def test_price_per_sqft_by_area(spark):
     got = {r.area: (r.n_listings, r.mean_ppsf, r.min_ppsf, r.max_ppsf)
            for r in ls.price_per_sqft_by_area(ls.extract_listings(df)).collect()}
     assert got == {"Loop": (2, 275.0, 250.0, 300.0), "Hyde-Park": (1, 400.0, 400.0, 400.0)}
+
+
+def test_url_ranges_with_empty_and_zero_pages(spark):
+    areas = spark.createDataFrame([("Loop",)], "name string")
+    assert ls.page_urls(areas, "http://h.example/homes/for_sale/", pages=(3, 2)).count() == 0
+    # made-up fetch records: page 0 alone must not expand to pages 1 and 0
+    pages = spark.createDataFrame(
+        [("http://h.example/homes/for_sale/Loop-Chicago-IL/0_p/", 200),
+         ("http://h.example/homes/for_sale/Uptown-Chicago-IL/2_p/", 403)], "url string, http_status int")
+    got = sorted((r.area, r.page, r.n_fetches, r.ok) for r in ls.search_page_coverage(pages).collect())
+    assert got == [("Uptown", 1, 0, False), ("Uptown", 2, 1, False)]
