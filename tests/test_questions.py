@@ -59,3 +59,11 @@ def test_threshold_is_strict(spark):
 def test_worst_predictions_match_sql(spark, which):
     data_dir = f"{data_root()}/{which}"
     assert_frames_match(plans.worst_predictions(spark, data_dir), sql_rows(duck(data_dir), plans.WORST_PREDICTIONS_SQL))
+
+
+def test_empty_inputs(spark):
+    empty = spark.createDataFrame([], "k string")
+    assert exact_split(empty, "k", 0.2, 0.34, seed=1).count() == 0
+    scored = spark.createDataFrame([], "model_id string, label int, score double")
+    assert m.roc_curve(scored).count() == 0 and m.roc_auc(scored).count() == 0
+    assert m.class_balance(spark.createDataFrame([], "target int"), "target").count() == 0
