@@ -49,11 +49,13 @@ def test_streams_in_pieces_and_restart(spark, sf001):
     assert_frames_match(scores, sql_rows(duck(sf001), sp.EPISODE_STREAM_SCORES_SQL))
 
 
-def test_listing_stream_equals_batch(spark, sf001):
-    src = _chunks(sf001, "listing_pages", 3, "fetched_at DESC")
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_listing_stream_equals_batch(spark, which):
+    data_dir = f"{data_root()}/{which}"
+    src = _chunks(data_dir, "listing_pages", 3, "fetched_at DESC")
     out = tempfile.mkdtemp(prefix="stream-out-")
     got = jobs.listing_stream(spark, src, "listing_pages-*.parquet", out, max_files=1)
-    want = lp.dedupe_listings(spark, sf001)
+    want = lp.dedupe_listings(spark, data_dir)
     assert_frames_match(got, (want.columns, [tuple(r) for r in want.collect()]))
     again = jobs.listing_stream(spark, src, "listing_pages-*.parquet", out, max_files=1)
     assert again.count() == got.count()
