@@ -23,6 +23,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import sentencepiece_model_pb2
 
+from quarry.llm.words import with_columns
 from quarry.sources.tables import table_path
 
 MARK = "▁"  # stands for a blank in pieces
@@ -195,9 +196,7 @@ def encode_texts(docs: DataFrame, model_path: str, outputs: list[str], id_col: s
     """
     with open(model_path, "rb") as f:
         model = f.read()
-    schema = docs.select(docs[id_col]).schema
-    for name in outputs:
-        schema = schema.add(name, OUTPUTS[name])
+    schema = with_columns(docs.select(docs[id_col]).schema, ", ".join(f"{name} {OUTPUTS[name]}" for name in outputs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model)

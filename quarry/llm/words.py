@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1 << 20
 BLOCK_ROWS = 1 << 13
@@ -31,6 +32,11 @@ for _low, _high in ((48, 58), (65, 91), (97, 123), (128, 256)):
     NOT_ALNUM[_low:_high] = False
 
 
+def with_columns(schema: StructType, more: str) -> StructType:
+    """``schema`` followed by the columns of a declaration such as ``"n long, ids array<int>"``."""
+    return StructType(schema.fields + StructType.fromDDL(more).fields)
+
+
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and the offsets of its rows; a null text has no bytes."""
     if isinstance(column, pa.ChunkedArray):
@@ -59,6 +65,19 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def prefix_hashes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums from which ``run_hashes`` hashes any run of 64-bit values at once."""
+    up, down = _power_tables(len(values) + 1)
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[:len(values)], out=total[1:])
+    return total, down
+
+
+def run_hashes(prefix: tuple[np.ndarray, np.ndarray], first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    total, down = prefix
+    return mix((total[stop] - total[first]) * down[first] + (stop - first).astype(np.uint64))
+
+
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -92,15 +111,9 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACE
     before[1:] = inside[:-1]
     first = np.flatnonzero(inside & (~before | cut))
     last = np.flatnonzero(before & (~inside | cut))
-    up, down = _power_tables(n + 1)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum((fold[part].astype(np.uint64) + np.uint64(1)) * up[:n], out=total[1:])
-
-    def hashed(stop: np.ndarray) -> np.ndarray:
-        return mix((total[stop] - total[first]) * down[first] + (stop - first).astype(np.uint64))
-
-    found = hashed(last), first, last, np.searchsorted(first, offsets - base)
-    return (*found, [hashed(np.minimum(last, first + k)) for k in heads]) if heads else found
+    prefix = prefix_hashes(fold[part] if fold.dtype == np.uint64 else fold[part].astype(np.uint64) + np.uint64(1))
+    found = run_hashes(prefix, first, last), first, last, np.searchsorted(first, offsets - base)
+    return (*found, [run_hashes(prefix, first, np.minimum(last, first + k)) for k in heads]) if heads else found
 
 
 def hash_shingles(words: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
