@@ -79,20 +79,24 @@ def encode_sequences(tokens: DataFrame, vocab: DataFrame, key: str, col: str = "
                       F.size("ids").cast("int").alias("n_known"))
 
 
+# A decimal number, with an exponent or without.
+DECIMAL = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+
+
 def parse_word_vectors(lines: DataFrame, dim: int = 300) -> DataFrame:
     """Parse ``word v1 ... vdim`` lines split at single spaces.
 
     A line is accepted when it has exactly ``dim`` values after the word and
-    each parses as a finite number.  Columns: line_no, line, word, vector
+    each is a decimal number that a float can hold.  Columns: line_no, line, word, vector
     (array<float>, NULL when rejected), accepted.
     """
     pieces = F.split(F.col("line"), " ", -1)
     values = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(1)))
-    nums = F.transform(values, lambda v: v.try_cast("double"))
-    finite = F.forall(nums, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(math.inf)))
+    nums = F.transform(values, lambda v: F.when(v.rlike(DECIMAL), v.try_cast("double").cast("float")))
+    finite = F.forall(nums, lambda x: x.isNotNull() & (F.abs(x) < F.lit(math.inf)))
     ok = (F.size(pieces) == dim + 1) & finite
     return lines.select("line_no", "line", F.element_at(pieces, 1).alias("word"),
-                        F.when(ok, F.transform(nums, lambda x: x.cast("float"))).alias("vector"),
+                        F.when(ok, nums).alias("vector"),
                         ok.alias("accepted"))
 
 

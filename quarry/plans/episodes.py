@@ -16,7 +16,8 @@ from quarry.operators import trajectories as tr
 from quarry.operators.fitted_q import fitted_q as _fitted_q
 from quarry.session import job_dir
 from quarry.sources import files
-from quarry.sources.tables import read_table
+from quarry.sources.storage import content_version
+from quarry.sources.tables import read_table, table_path
 
 FIELD = (10, 10)
 
@@ -144,10 +145,11 @@ def fitted_q(spark: SparkSession, data_dir: str, rounds: int = 20, gamma: float
              run_id: str | None = None) -> DataFrame:
     """Tabular fitted Q iteration; rounds are stored so a rerun resumes after the last one.
 
-    The run folder is keyed by the input folder and parameters unless
-    ``run_id`` is given.
+    The run folder is keyed by the logs' current files and the parameters unless
+    ``run_id`` is given, so grown logs start a new run.
     """
-    key = run_id or hashlib.sha1(f"{data_dir}|{rounds}|{gamma}".encode()).hexdigest()[:16]
+    logs = content_version(spark, table_path(data_dir, "observations"))
+    key = run_id or hashlib.sha1(f"{data_dir}|{logs}|{rounds}|{gamma}".encode()).hexdigest()[:16]
     trans = transitions_table(spark, data_dir).select("state", "action", "reward", "next_state", "done")
     return _fitted_q(trans, job_dir(spark, "fitted_q", key), gamma, rounds)
 

@@ -79,7 +79,7 @@ def append_training_log(spark: SparkSession, data_dir: str, log_dir: str | None
     """
     log_dir = log_dir or job_dir(spark, "training_log", _stable_key(data_dir, "log"))
     current = history_table(spark, data_dir).select(*LOG_SCHEMA.fieldNames())
-    if finished_attempts(spark, log_dir, "_SUCCESS", nested=False):
+    if finished_attempts(spark, log_dir, "part-*", nested=False):
         logged = read_log(spark, log_dir).select("run_id", "epoch", "logged_at")
         current = current.join(logged, ["run_id", "epoch", "logged_at"], "left_anti")
     current.write.mode("append").options(**LOG_OPTIONS).csv(log_dir)

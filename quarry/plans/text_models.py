@@ -28,7 +28,7 @@ from quarry.plans.question_text import (EMBED_SEED, MAXLEN, NUM_WORDS, embedding
                                        tokenize_questions, word_vectors)
 from quarry.plans.reviews import restaurant_review_rows
 from quarry.session import job_dir
-from quarry.sources.storage import finished_attempts
+from quarry.sources.storage import latest_finished
 from quarry.sources.tables import read_table
 
 W2V_SIZE, W2V_MIN_COUNT, W2V_SEED = 20, 10, 42
@@ -176,8 +176,8 @@ def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_toxicity_model(spark: SparkSession, data_dir: str) -> str | None:
-    runs = finished_attempts(spark, _model_root(spark, data_dir), marker="done/_SUCCESS")
-    return runs[-1].rsplit("/done", 1)[0] if runs else None
+    run = latest_finished(spark, _model_root(spark, data_dir), marker="done/_SUCCESS")
+    return run.rsplit("/done", 1)[0] if run else None
 
 
 def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:

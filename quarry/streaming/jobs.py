@@ -18,6 +18,7 @@ local disk rather than executor memory.
 from __future__ import annotations
 
 import json
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from quarry.operators import listings as ls
-from quarry.sources.storage import finished_attempts
+from quarry.sources.storage import finished_attempts, is_folder
 from quarry.sources.tables import SCHEMAS
 
 EPISODE_SCORE_SCHEMA = T.StructType([
@@ -37,10 +38,13 @@ EPISODE_SCORE_SCHEMA = T.StructType([
 
 def read_stream(spark: SparkSession, source_dir: str, pattern: str, table: str,
                 max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", pattern)
+    """Stream of the files in ``source_dir`` that match ``pattern``, or of those in the folder of that name."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    if "*" not in pattern and is_folder(spark, f"{source_dir}/{pattern}"):
+        return reader.parquet(f"{source_dir}/{pattern}")
+    return reader.option("pathGlobFilter", pattern).parquet(source_dir)
 
 
 def _run(stream_writer, checkpoint: str) -> None:
@@ -48,8 +52,14 @@ def _run(stream_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _attempt(folder: str, batch_id: int) -> str:
+    """A new folder for a batch; one that a stop left behind stays unused."""
+    return f"{folder}/batch-{batch_id:012d}-{uuid.uuid4().hex}"
+
+
 def _batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    done = finished_attempts(spark, folder)
+    """All published batches; of one that was published twice, because a stop came before its commit, one copy."""
+    done = list({path.rsplit("-", 1)[0]: path for path in finished_attempts(spark, folder)}.values())
     if not done:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*done)
@@ -81,8 +91,7 @@ def review_counts_stream(spark: SparkSession, source_dir: str, pattern: str, out
                    F.max("date").alias("last_date")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id).cast("long")) \
-            .write.parquet(f"{out_dir}/updates/batch={batch_id:012d}")
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.parquet(_attempt(f"{out_dir}/updates", batch_id))
 
     _run(counts.writeStream.outputMode("update").foreachBatch(publish), f"{out_dir}/checkpoint")
     return _latest_versions(spark, f"{out_dir}/updates", REVIEW_COUNT_SCHEMA, "business_id")
@@ -127,8 +136,7 @@ def episode_scores_stream(spark: SparkSession, source_dir: str, pattern: str, ou
         "Update", GroupStateTimeout.NoTimeout)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id).cast("long")) \
-            .write.parquet(f"{out_dir}/updates/batch={batch_id:012d}")
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.parquet(_attempt(f"{out_dir}/updates", batch_id))
 
     _run(scores.writeStream.outputMode("update").foreachBatch(publish), f"{out_dir}/checkpoint")
     return _latest_versions(spark, f"{out_dir}/updates", EPISODE_SCORE_SCHEMA, "episode_id")
@@ -141,7 +149,7 @@ def listing_stream(spark: SparkSession, source_dir: str, pattern: str, out_dir:
     listings = ls.extract_listings(ls.extract_cards(pages)).select(*ls.LISTING_FIELDS).dropDuplicates()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{out_dir}/listings/batch={batch_id:012d}")
+        batch.write.parquet(_attempt(f"{out_dir}/listings", batch_id))
 
     _run(listings.writeStream.outputMode("append").foreachBatch(publish), f"{out_dir}/checkpoint")
     schema = T.StructType([T.StructField("Address", T.StringType()), T.StructField("Building", T.StringType()),
