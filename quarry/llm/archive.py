@@ -10,6 +10,7 @@ differ, so intact files cost one comparison each.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -38,9 +39,25 @@ def warc_record(url: Column, html: Column, date: str) -> Column:
 
 def write_archive(pages: DataFrame, path: str, date: str, url_col: str = "url", html_col: str = "html",
                   records_per_file: int = 2000) -> None:
-    """Writes pages as WARC files of at most ``records_per_file`` records below a new folder."""
+    """Writes pages as gzipped WARC files of at most ``records_per_file`` records below a new folder."""
     (pages.select(warc_record(F.col(url_col), F.col(html_col), date).alias("value"))
-     .write.option("lineSep", _END.decode()).option("maxRecordsPerFile", records_per_file).text(path))
+     .write.option("lineSep", _END.decode()).option("maxRecordsPerFile", records_per_file).text(path, compression="gzip"))
+
+
+def _unzipped(data: bytes) -> bytes:
+    """The content of a gzipped file, as far as it can be read; other files as they are."""
+    out = []
+    while data.startswith(b"\x1f\x8b"):
+        member = zlib.decompressobj(31)
+        try:
+            for at in range(0, len(data), 1 << 16):
+                out.append(member.decompress(data[at:at + (1 << 16)]))
+                if member.eof:
+                    break
+        except zlib.error:
+            break
+        data = member.unused_data + data[at + (1 << 16):] if member.eof else b""
+    return b"".join(out) or data
 
 
 def _split(data: bytes) -> Iterator[tuple[int, int]]:
@@ -60,7 +77,7 @@ def _split(data: bytes) -> Iterator[tuple[int, int]]:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the WARC files in a folder: ``file``, ``offset``, ``record_id``, ``uri`` and its bytes as ``record``.
 
-    ``file`` is the file's name without the mark that Spark gives each write, so
+    ``offset`` counts unzipped bytes.  ``file`` is the file's name without the mark that Spark gives each write, so
     that copies written from the same rows can be paired.
     """
     files = spark.read.format("binaryFile").load(path).select(
@@ -69,7 +86,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column(0), batch.column(1)):
-                data = content.as_py()
+                data = _unzipped(content.as_py())
                 places = list(_split(data))
                 heads = [data[a:max(data.find(_END, a, b), a)] for a, b in places]
                 fields = [[m[1].decode("utf-8", "replace") if (m := field.search(h)) else None for h in heads] for field in _FIELD.values()]
