@@ -1,18 +1,18 @@
 """Groups of near-duplicate texts: an exact join on the Jaccard similarity of word shingles.
 
 Each text is the set of its hashed shingles.  Shingles are put in one global
-order, rare ones first.  Two similar sets share at least L of the first shingles
-of both, if these prefixes are long enough for L.  L is chosen for each text: the
-more candidates its prefix is expected to bring, the longer the prefix and the
-more shingles must be shared before a pair is compared.
+order, rare ones first, and a text is found by a prefix of its shingles.  The more
+candidates a prefix is expected to bring, the longer it is made, and the more
+shingles must two prefixes share before their sets are compared.
 
-Equal sets are one node.  The first nodes of the lists are compared with the
-others first; most groups of copies are connected by that.  Only pairs that are
+Equal sets are one node.  For each shingle, the first node that has it is compared
+with the others; most groups of copies are connected by that.  Only pairs that are
 not connected yet are looked at again, so no group is expanded into all its pairs.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
 from quarry.llm.words import blocks, hash_shingles, hash_words, mix, text_buffer, with_columns
-from quarry.operators.ordering import global_row_number
+from quarry.session import job_dir
 from quarry.sources.tables import table_path
 
-_COUNT_BITS = 20  # counters of shingle frequency
+_COUNT_BITS = 21  # counters of shingle frequency
+_PIECES = 64  # in which the counters are added up
 _PICK_BITS = 23  # bits of the filter that picks texts for comparison
-_PARITY_WORDS = 8  # 64-bit words of a set's parity map
 _MOST_SHARED = 5
+_SHINGLE_BYTES = 5  # of each hash, when two sets are compared
 _SALT = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -52,64 +53,83 @@ def _key(shingles: np.ndarray) -> tuple[int, int]:
 
 
 def shingle_frequencies(texts: DataFrame, size: int) -> np.ndarray:
-    """About how often the shingles of each counter occur, over all texts; 0 for all that aren't frequent.
+    """How often the shingles of each counter occur over all texts.
 
-    Every task reports the counters that stand out from its mean, so the driver gets a bounded table.
+    Every task counts all its shingles in a table of fixed size.  The tables are
+    added up piece by piece, first in groups of tasks, so no task gets them all.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << _COUNT_BITS, np.int64)
+        counts = np.zeros(1 << _COUNT_BITS, np.uint32)
         for batch in batches:
             for _, found, _ in _shingles(batch.column(0), size):
-                counts += np.bincount((found >> np.uint64(64 - _COUNT_BITS)).astype(np.int64), minlength=len(counts))
-        high = np.flatnonzero(counts > 3 * counts.mean() + 8)
-        yield pa.RecordBatch.from_arrays([pa.array(high), pa.array(counts[high])], names=["counter", "n"])
+                np.add.at(counts, (found >> np.uint64(64 - _COUNT_BITS)).astype(np.int64), np.uint32(1))
+        pieces = counts.reshape(_PIECES, -1)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(_PIECES)), pa.array([_packed(p) for p in pieces], pa.binary())],
+                                         names=["piece", "counts"])
 
-    found = texts.select("text").mapInArrow(run, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(1 << _COUNT_BITS, np.float32)
-    out[found["counter"].to_numpy()] = found["n"].to_numpy()
-    return out
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros((1 << _COUNT_BITS) // _PIECES, np.uint64)
+        for counts in table["counts"]:
+            total += _unpacked(counts.as_py())
+        return pa.table({"piece": table["piece"][:1], "counts": pa.array([_packed(total)], pa.binary())})
 
+    schema = "piece long, counts binary"
+    found = texts.select("text").mapInArrow(run, schema).withColumn("tasks", F.floor(F.spark_partition_id() / 64))
+    found = found.groupBy("piece", "tasks").applyInArrow(add, schema).groupBy("piece").applyInArrow(add, schema).toArrow()
+    out = np.zeros((_PIECES, (1 << _COUNT_BITS) // _PIECES), np.float32)
+    for piece, counts in zip(found["piece"].to_pylist(), found["counts"].to_pylist()):
+        out[piece] = _unpacked(counts)
+    return out.ravel()
 
-def _prefix(shingles: np.ndarray, frequency: np.ndarray, percent: int) -> tuple[int, np.ndarray]:
-    """How many shingles must be shared, and the prefix that is long enough for that."""
+
+def _packed(counts: np.ndarray) -> bytes:
+    return zlib.compress(counts.astype(np.uint64).tobytes(), 1)
+
+
+def _unpacked(counts: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(counts), np.uint64)
+
+
+def _prefix(shingles: np.ndarray, frequency: np.ndarray, usual: float, percent: int) -> np.ndarray:
+    """First shingles of a set, so many that every similar set's prefix shares some of them.
+
+    One shingle is the least to share; the frequency of the prefix, against the ``usual`` one,
+    asks for more.
+    """
     often = frequency[shingles >> np.uint64(64 - _COUNT_BITS)]
-    order = np.argsort(often, kind="stable") if often.any() else np.arange(len(shingles))
+    order = np.argsort(often, kind="stable")
     overlap = -(-percent * len(shingles) // 100)
     base = len(shingles) - overlap
-    shared = 1 + int(np.log2(1 + often[order[:base + 1]].mean()))
+    shared = 1 + int(np.log2(1 + often[order[:base + 1]].mean() / usual))
     shared = min(shared, _MOST_SHARED, overlap)
-    return shared, shingles[order[:base + shared]]
+    return shingles[order[:base + shared]]
 
 
 def describe_sets(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per text: ``id``, set size ``n``, key ``k1``, ``k2``, parity map, and the prefix with the number to share."""
+    """Per text: ``id``, size ``n`` and key ``k1``, ``k2`` of its set, and the set's prefix."""
     shared = texts.sparkSession.sparkContext.broadcast(shingle_frequencies(texts, size))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = shared.value
+        usual = max(float(frequency.mean()), 1.0)
         for batch in batches:
             for low, found, edges in _shingles(batch.column(1), size):
-                n, keys, need, prefix, parity = [], [], [], [], []
+                n, keys, prefix = [], [], []
                 for a, b in zip(edges, edges[1:]):
                     own = _distinct(found[a:b])
                     n.append(len(own))
                     keys.append(_key(own))
-                    least, first = _prefix(own, frequency, percent) if len(own) else (0, own)
-                    need.append(least)
-                    prefix.append(first)
-                    odd = np.bincount((own & np.uint64(64 * _PARITY_WORDS - 1)).astype(np.int64), minlength=64 * _PARITY_WORDS) & 1
-                    parity.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                    prefix.append(_prefix(own, frequency, usual, percent) if len(own) else own)
                 stops = np.concatenate([[0], np.cumsum([len(p) for p in prefix])])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[low:low + len(n)], pa.array(n, pa.int64()), pa.array([k[0] for k in keys], pa.int64()),
-                     pa.array([k[1] for k in keys], pa.int64()), pa.array(need, pa.int32()),
-                     pa.ListArray.from_arrays(pa.array(stops.astype(np.int32)), pa.array(np.concatenate(prefix).view(np.int64))),
-                     pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1, dtype=np.int32) * _PARITY_WORDS), pa.array(np.concatenate(parity)))],
-                    names=["id", "n", "k1", "k2", "need", "prefix", "parity"])
+                     pa.array([k[1] for k in keys], pa.int64()),
+                     pa.ListArray.from_arrays(pa.array(stops.astype(np.int32)), pa.array(np.concatenate(prefix).view(np.int64)))],
+                    names=["id", "n", "k1", "k2", "prefix"])
 
     return texts.select("id", "text").mapInArrow(run, with_columns(
-        texts.select("id").schema, "n long, k1 long, k2 long, need int, prefix array<long>, parity array<long>"))
+        texts.select("id").schema, "n long, k1 long, k2 long, prefix array<long>"))
 
 
 def _picked(ids: DataFrame) -> np.ndarray:
@@ -122,17 +142,25 @@ def _picked(ids: DataFrame) -> np.ndarray:
     return words
 
 
-def similar_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the node pairs ``a``, ``b`` whose sets are similar, by their full sets.
+def _read(stored: bytes) -> np.ndarray:
+    out = np.zeros((len(stored) // _SHINGLE_BYTES, 8), np.uint8)
+    out[:, :_SHINGLE_BYTES] = np.frombuffer(stored, np.uint8).reshape(-1, _SHINGLE_BYTES)
+    return out.view(np.uint64)[:, 0]
+
+
+def promising(pairs: DataFrame, percent: int) -> DataFrame:
+    """Node pairs ``a``, ``b`` whose sets can be similar, given their sizes and the ``shared`` shingles of their prefixes.
 
-    Set sizes and parity maps rule out most others first: where the maps differ in
-    d places, the sets differ in at least d shingles.
+    The set whose prefix ends first shares nothing else than ``shared`` and what
+    comes after its prefix.
     """
-    side = {k: nodes.select(F.col("node").alias(k), *(F.col(c).alias(f"{c}_{k}") for c in ("n", "parity", "id", "k1", "k2"))) for k in "ab"}
-    near = pairs.join(side["a"].drop("id_a", "k1_a", "k2_a"), "a").join(side["b"].drop("id_b", "k1_b", "k2_b"), "b")
-    differ = sum(F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(_PARITY_WORDS))
-    near = (near.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-            .where(differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b").checkpoint())
+    overlap = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent))
+    return pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent).where(
+        F.col("shared") >= overlap - F.greatest(F.col("n_a") - F.col("p_a"), F.col("n_b") - F.col("p_b"))).select("a", "b")
+
+
+def similar_pairs(near: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the node pairs ``a``, ``b`` whose sets are similar, compared in full."""
     wanted = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "id", "k1", "k2").checkpoint()
     shared = texts.sparkSession.sparkContext.broadcast(_picked(wanted))
 
@@ -145,10 +173,11 @@ def similar_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: in
                 own = [_distinct(found[a:b]) for a, b in zip(edges, edges[1:])]
                 keys = [_key(s) for s in own]
                 yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in keys], pa.int64()), pa.array([k[1] for k in keys], pa.int64()),
-                                                  pa.array([s.tobytes() for s in own], pa.binary())], names=["k1", "k2", "shingles"])
+                                                  pa.array([s.view(np.uint8).reshape(-1, 8)[:, :_SHINGLE_BYTES].tobytes() for s in own], pa.binary())], names=["k1", "k2", "shingles"])
 
     full = (texts.select(F.xxhash64("id").alias("mark"), "text").mapInArrow(sets, "k1 long, k2 long, shingles binary")
-            .join(wanted.select("node", "k1", "k2"), ["k1", "k2"]).groupBy("node").agg(F.first("shingles").alias("shingles")).checkpoint())
+            .join(wanted.select("node", "k1", "k2"), ["k1", "k2"])
+            .groupBy("k1", "k2").agg(F.first("node").alias("node"), F.first("shingles").alias("shingles")).select("node", "shingles").checkpoint())
     both = (near.join(full.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(full.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b"))
 
@@ -156,7 +185,7 @@ def similar_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: in
         for batch in batches:
             keep = np.zeros(batch.num_rows, bool)
             for k, (one, two) in enumerate(zip(batch.column(2), batch.column(3))):
-                one, two = (np.frombuffer(x.as_py(), np.uint64) for x in (one, two))
+                one, two = (_read(x.as_py()) for x in (one, two))
                 every = len(_distinct(np.concatenate([one, two])))
                 keep[k] = 100 * (len(one) + len(two) - every) >= percent * every
             yield pa.RecordBatch.from_arrays([batch.column(k).filter(pa.array(keep)) for k in range(2)], names=["a", "b"])
@@ -175,33 +204,37 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     copies of each other.  Null ids are passed over when the smallest is sought.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sets = describe_sets(texts, size, percent).checkpoint()
-    keys = ["k1", "k2"]
-    nodes = global_row_number(sets.where("n > 0").groupBy(*keys).agg(F.min("id").alias("id")), keys, "node").checkpoint()
-    detail = (sets.where("n > 0").join(nodes.withColumnRenamed("id", "least"), keys).where("id <=> least")
-              .select("node", "id", "n", *keys, "need", "prefix", "parity").dropDuplicates(["node"]).checkpoint())
-    lists = detail.select("node", F.explode("prefix").alias("shingle"))
-    heads = lists.groupBy("shingle").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last").drop("last")
-    lists = lists.join(heads, "shingle").select("shingle", "node", "a").checkpoint()
-    first = lists.where("node > a").select("a", F.col("node").alias("b")).distinct()
-    links = similar_pairs(first, detail, texts, size, percent).checkpoint()
-    groups = connected_components(links)
-
-    # What is left: pairs of different groups that share enough of their prefixes.
+    job_dir(docs.sparkSession, "near")  # makes sure that there is a checkpoint folder
+    # The row numbers are stored with the rows, so they stay as they are from here on.
+    sets = describe_sets(texts, size, percent).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    known, keys = sets.where("n > 0"), ["k1", "k2"]
+    nodes = known.groupBy(*keys).agg(F.min("row").alias("node"), F.min("id").alias("least"))
+    detail = (known.select(F.col("row").alias("node"), "id", "n", *keys, F.size("prefix").alias("p"))
+              .join(nodes.select("node"), "node", "left_semi").checkpoint())
+    side = {k: detail.select(F.col("node").alias(k), F.col("n").alias(f"n_{k}"), F.col("p").alias(f"p_{k}")) for k in "ab"}
+
+    lists = known.select(F.explode("prefix").alias("shingle"), F.col("row").alias("node"))
+    heads = lists.groupBy("shingle").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last").drop("last")
+    lists = lists.join(heads, "shingle").join(detail.select("node"), "node", "left_semi").checkpoint()
+    first = (lists.where("node > head").groupBy(F.col("head").alias("a"), F.col("node").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
+             .join(side["a"], "a").join(side["b"], "b"))
+    first = promising(first, percent).checkpoint()
+    groups = connected_components(similar_pairs(first, detail, texts, size, percent))
+
+    # What is left: pairs of different groups.
     lists = lists.join(groups, "node", "left").select("shingle", "node", F.coalesce("root", "node").alias("root"))
     mixed = lists.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
-    lists = lists.join(mixed, "shingle").join(detail.select("node", "n", "need"), "node").checkpoint()
-    one, two = (lists.select("shingle", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "root", "n", "need"))) for k in "ab")
-    rest = (one.join(two, "shingle").where("node_a < node_b AND root_a <> root_b")
-            .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-            .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")).agg(F.count(F.lit(1)).alias("n"), F.first(F.least("need_a", "need_b")).alias("need"))
-            .where("n >= need").select("a", "b").join(first, ["a", "b"], "left_anti"))
+    lists = lists.join(mixed, "shingle").join(detail.select("node", "n"), "node").checkpoint()
+    one, two = (lists.select("shingle", F.col("node").alias(k), F.col("root").alias(f"root_{k}"), F.col("n").alias(f"size_{k}")) for k in "ab")
+    alike = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
+    rest = (one.join(two, "shingle").where("a < b AND root_a <> root_b").where(alike).groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+            .join(side["a"], "a").join(side["b"], "b"))
+    rest = promising(rest, percent).join(first, ["a", "b"], "left_anti").checkpoint()
     more = similar_pairs(rest, detail, texts, size, percent)
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
-    rooted = nodes.join(groups, "node", "left").select(*keys, "id", F.coalesce("root", "node").alias("root"))
-    least = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
-    named = rooted.drop("id").join(least, "root").drop("root")
+    rooted = nodes.join(groups, "node", "left").select(*keys, "least", F.coalesce("root", "node").alias("root"))
+    named = rooted.drop("least").join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").drop("root")
     return (sets.select("id", "n", F.when(F.col("n") > 0, F.col("k1")).alias("k1"), "k2").join(named, keys, "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")))
 
