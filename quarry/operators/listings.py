@@ -96,6 +96,23 @@ def dedupe_listings(listings: DataFrame) -> DataFrame:
     return listings.select(*LISTING_FIELDS).dropDuplicates()
 
 
+def price_history(listings: DataFrame) -> DataFrame:
+    """Per home (its link): first and last asking price over all page fetches, and how many prices it had.
+
+    If one fetch time shows several prices, the lowest counts.  Sightings of
+    one price are merged first, so a home seen very often stays small.
+    """
+    prices = (listings.where(F.col("href").isNotNull() & F.col("Price").isNotNull()).groupBy("href", "Price")
+              .agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last")))
+    return (prices.groupBy("href")
+            .agg(F.min("first").alias("first_seen"), F.max("last").alias("last_seen"),
+                 F.min_by("Price", F.struct("first", "Price")).alias("first_price"),
+                 F.max_by("Price", F.struct("last", -F.col("Price"))).alias("last_price"),
+                 F.count(F.lit(1)).alias("n_prices"))
+            .select("href", "first_seen", "last_seen", "first_price", "last_price",
+                    (F.col("last_price") - F.col("first_price")).alias("change"), "n_prices"))
+
+
 def filter_listings(listings: DataFrame) -> DataFrame:
     """Known area, known building type and a disclosed (or missing) address."""
     return listings.filter((F.col("Sqrft") != 0) & (F.col("Building") != "NA")

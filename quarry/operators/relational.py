@@ -157,3 +157,21 @@ def union_batches(*dfs: DataFrame) -> DataFrame:
 def lowercase_text(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
     return df.withColumn(out or col, F.lower(F.col(col)))
 
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """Per column: rows, NULLs, different values (NaN is one) and, for text columns, characters.
+
+    Equal values are counted together before the totals per column, so one
+    pass serves all columns and a frequent value costs one row per task.
+    """
+    text = [f.name for f in df.schema if f.dataType.simpleString() == "string"]
+    cells = df.select(F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                                          for c in df.columns))).alias("c")).select("c.*")
+    values = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    totals = values.groupBy("column_name").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("n_null"),
+        F.count("value").alias("n_distinct"), F.sum(F.char_length("value") * F.col("n")).alias("chars"))
+    names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, df.columns))).alias("column_name"))
+    return names.join(totals, "column_name", "left").select(
+        "column_name", *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("n_rows", "n_null", "n_distinct")),
+        F.when(F.col("column_name").isin(text), F.coalesce("chars", F.lit(0).cast("long"))).alias("n_chars"))
