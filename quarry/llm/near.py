@@ -5,7 +5,7 @@ order, rare ones first, and a text is found by a prefix of its shingles.  The mo
 candidates a prefix is expected to bring, the longer it is made, and the more
 shingles must two prefixes share before their sets are compared.
 
-Equal sets are one node.  For each shingle, the first node that has it is compared
+Equal sets are one node.  For each shingle, the most typical node that has it is compared
 with the others; most groups of copies are connected by that.  Only pairs that are
 not connected yet are looked at again, so no group is expanded into all its pairs.
 """
@@ -91,8 +91,8 @@ def _unpacked(counts: bytes) -> np.ndarray:
     return np.frombuffer(zlib.decompress(counts), np.uint64)
 
 
-def _prefix(shingles: np.ndarray, frequency: np.ndarray, usual: float, percent: int) -> np.ndarray:
-    """First shingles of a set, so many that every similar set's prefix shares some of them.
+def _prefix(shingles: np.ndarray, frequency: np.ndarray, usual: float, percent: int) -> tuple[np.ndarray, float]:
+    """First shingles of a set, so many that every similar set's prefix shares some of them, and how common they are.
 
     One shingle is the least to share; the frequency of the prefix, against the ``usual`` one,
     asks for more.
@@ -103,11 +103,15 @@ def _prefix(shingles: np.ndarray, frequency: np.ndarray, usual: float, percent:
     base = len(shingles) - overlap
     shared = 1 + int(np.log2(1 + often[order[:base + 1]].mean() / usual))
     shared = min(shared, _MOST_SHARED, overlap)
-    return shingles[order[:base + shared]]
+    order = order[:base + shared]
+    return shingles[order], float(np.log1p(often[order]).mean())
 
 
 def describe_sets(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per text: ``id``, size ``n`` and key ``k1``, ``k2`` of its set, and the set's prefix."""
+    """Per text: ``id``, size ``n`` and key ``k1``, ``k2`` of its set, the set's prefix and how ``typical`` it is.
+
+    Of copies with changes, the least changed have the most common prefix.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(shingle_frequencies(texts, size))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,21 +119,24 @@ def describe_sets(texts: DataFrame, size: int, percent: int) -> DataFrame:
         usual = max(float(frequency.mean()), 1.0)
         for batch in batches:
             for low, found, edges in _shingles(batch.column(1), size):
-                n, keys, prefix = [], [], []
+                n, keys, prefix, typical = [], [], [], []
                 for a, b in zip(edges, edges[1:]):
                     own = _distinct(found[a:b])
                     n.append(len(own))
                     keys.append(_key(own))
-                    prefix.append(_prefix(own, frequency, usual, percent) if len(own) else own)
+                    first, common = _prefix(own, frequency, usual, percent) if len(own) else (own, 0.0)
+                    prefix.append(first)
+                    typical.append(common)
                 stops = np.concatenate([[0], np.cumsum([len(p) for p in prefix])])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[low:low + len(n)], pa.array(n, pa.int64()), pa.array([k[0] for k in keys], pa.int64()),
                      pa.array([k[1] for k in keys], pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(stops.astype(np.int32)), pa.array(np.concatenate(prefix).view(np.int64)))],
-                    names=["id", "n", "k1", "k2", "prefix"])
+                     pa.ListArray.from_arrays(pa.array(stops.astype(np.int32)), pa.array(np.concatenate(prefix).view(np.int64))),
+                     pa.array(typical, pa.float64())],
+                    names=["id", "n", "k1", "k2", "prefix", "typical"])
 
     return texts.select("id", "text").mapInArrow(run, with_columns(
-        texts.select("id").schema, "n long, k1 long, k2 long, prefix array<long>"))
+        texts.select("id").schema, "n long, k1 long, k2 long, prefix array<long>, typical double"))
 
 
 def _picked(ids: DataFrame) -> np.ndarray:
@@ -209,27 +216,32 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = describe_sets(texts, size, percent).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     known, keys = sets.where("n > 0"), ["k1", "k2"]
     nodes = known.groupBy(*keys).agg(F.min("row").alias("node"), F.min("id").alias("least"))
-    detail = (known.select(F.col("row").alias("node"), "id", "n", *keys, F.size("prefix").alias("p"))
+    detail = (known.select(F.col("row").alias("node"), "id", *keys)
               .join(nodes.select("node"), "node", "left_semi").checkpoint())
-    side = {k: detail.select(F.col("node").alias(k), F.col("n").alias(f"n_{k}"), F.col("p").alias(f"p_{k}")) for k in "ab"}
-
-    lists = known.select(F.explode("prefix").alias("shingle"), F.col("row").alias("node"))
-    heads = lists.groupBy("shingle").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last").drop("last")
-    lists = lists.join(heads, "shingle").join(detail.select("node"), "node", "left_semi").checkpoint()
-    first = (lists.where("node > head").groupBy(F.col("head").alias("a"), F.col("node").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
-             .join(side["a"], "a").join(side["b"], "b"))
-    first = promising(first, percent).checkpoint()
+    sets_of = {k: known.select(F.col("row").alias(k), F.col("n").alias(f"n_{k}"), F.size("prefix").alias(f"p_{k}"), F.col("prefix").alias(f"prefix_{k}"))
+               for k in "ab"}
+
+    def worthwhile(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(sets_of["a"], "a").join(sets_of["b"], "b")
+        return promising(both.withColumn("shared", F.size(F.array_intersect("prefix_a", "prefix_b"))), percent).checkpoint()
+
+    lists = (known.select(F.posexplode("prefix").alias("place", "shingle"), F.col("row").alias("node"), "n", "typical")
+             .join(detail.select("node"), "node", "left_semi"))
+    heads = lists.groupBy("shingle").agg(F.max(F.struct("typical", "node"))["node"].alias("head"), F.count(F.lit(1)).alias("nodes"))
+    lists = lists.drop("typical").join(heads.where("nodes > 1").drop("nodes"), "shingle").checkpoint()
+    first = worthwhile(lists.where("node <> head").select(F.least("head", "node").alias("a"), F.greatest("head", "node").alias("b")).distinct())
     groups = connected_components(similar_pairs(first, detail, texts, size, percent))
 
     # What is left: pairs of different groups.
-    lists = lists.join(groups, "node", "left").select("shingle", "node", F.coalesce("root", "node").alias("root"))
+    lists = lists.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = lists.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
-    lists = lists.join(mixed, "shingle").join(detail.select("node", "n"), "node").checkpoint()
-    one, two = (lists.select("shingle", F.col("node").alias(k), F.col("root").alias(f"root_{k}"), F.col("n").alias(f"size_{k}")) for k in "ab")
-    alike = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
-    rest = (one.join(two, "shingle").where("a < b AND root_a <> root_b").where(alike).groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
-            .join(side["a"], "a").join(side["b"], "b"))
-    rest = promising(rest, percent).join(first, ["a", "b"], "left_anti").checkpoint()
+    lists = lists.join(mixed, "shingle").select("shingle", "node", "root", "n", (F.col("n") - F.col("place")).alias("left")).checkpoint()
+    one, two = (lists.select("shingle", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "root", "n", "left"))) for k in "ab")
+    # All that two sets share comes from the first shared shingle on, so enough must be left there.
+    rest = (one.join(two, "shingle").where("node_a < node_b AND root_a <> root_b")
+            .where(F.least("left_a", "left_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+    rest = worthwhile(rest.join(first, ["a", "b"], "left_anti"))
     more = similar_pairs(rest, detail, texts, size, percent)
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
