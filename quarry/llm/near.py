@@ -227,7 +227,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     lists = (known.select(F.posexplode("prefix").alias("place", "shingle"), F.col("row").alias("node"), "n", "typical")
              .join(detail.select("node"), "node", "left_semi"))
-    heads = lists.groupBy("shingle").agg(F.max(F.struct("typical", "node"))["node"].alias("head"), F.count(F.lit(1)).alias("nodes"))
+    heads = lists.groupBy("shingle").agg(F.max_by("node", "typical").alias("head"), F.count(F.lit(1)).alias("nodes"))
     lists = lists.drop("typical").join(heads.where("nodes > 1").drop("nodes"), "shingle").checkpoint()
     first = worthwhile(lists.where("node <> head").select(F.least("head", "node").alias("a"), F.greatest("head", "node").alias("b")).distinct())
     groups = connected_components(similar_pairs(first, detail, texts, size, percent))
