@@ -1,147 +1,191 @@
-"""Removes runs of lines that occurred before, found with a suffix array over line numbers.
-
-Lines are numbered so that equal lines share a number.  Prefix doubling then
-ranks, for every line, the run of 1, 2, 4, ... lines that starts there: the rank
-of a run is the place of its two halves' ranks in sorted order.  Runs that occur
-once need no rank.  A run of at least ``least_words`` words that several places
-share is an interval of the suffix array with a long enough common prefix.  Its
-first place stays; at the others the run is deleted, and overlapping runs
-together make up the longest repeated ones.
+"""Cuts passages that occurred before, wherever in a line they begin or end.
+
+A passage counts if it has at least ``least_words`` words, so it is enough to
+compare all windows of that many words.  Each window is named after the short run
+of words in it with the smallest hash, its anchor.  Equal windows have equal
+anchors, and neighbouring windows mostly share theirs, so a text has few anchors.
+Windows in a row with one anchor make a stretch.  A stretch that occurred before
+is cut as a whole; single windows are compared only where an anchor has several
+stretches.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.exact import name_repeated
-from quarry.llm.words import blocks, hash_words, text_buffer, with_columns
+from quarry.llm.words import SPACE, blocks, hash_words, prefix_hashes, run_hashes, text_buffer, with_columns
+from quarry.session import job_dir
 from quarry.sources.tables import table_path
 
-_BREAK = np.zeros(256, bool)
-_BREAK[10] = True
-# Two independent values for each byte make a 128-bit hash of a line.
-_VALUES = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, (2, 256), dtype=np.uint64)
+_WORD = re.compile(r"[^ \t\n\v\f\r]+")
+# A value for each byte, so that words are told apart by case too.
+_VALUES = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
-def _windows(words: np.ndarray, firsts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """First line and number of lines of the shortest runs with ``least`` words, from each line on and up to each line."""
-    total = np.concatenate([[0], np.cumsum(words)])
-    n = np.arange(len(words))
-    text = np.searchsorted(firsts, n, "right") - 1
-    stop = np.searchsorted(total, total[:-1] + least)
-    start = np.searchsorted(total, total[1:] - least, "right") - 1
-    on, back = stop <= firsts[text + 1], (total[1:] >= least) & (start >= firsts[text])
-    runs = np.unique(np.concatenate([np.stack([n[on], stop[on] - n[on]], 1), np.stack([start[back], n[back] + 1 - start[back]], 1)]), axis=0)
-    return runs[:, 0], runs[:, 1]
+def _first_smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """For each run of ``width`` values, the place of its smallest one, the first of equals."""
+    place, size = np.arange(len(values)), 1
+    while size < width:
+        step = min(size, width - size)
+        one, two = place[:-step], place[step:]
+        place = np.where(values[two] < values[one], two, one)
+        size += step
+    return place
 
 
-def read_lines(docs: DataFrame, least_words: int) -> DataFrame:
-    """Lines with a word: their document ``doc``, ``place`` among its lines, hashes, and the runs to look at."""
+def read_stretches(texts: DataFrame, least_words: int) -> DataFrame:
+    """Stretches of each text: ``doc``, ``place`` of the first word, number of ``windows``, hashes of ``anchor`` and ``stretch``."""
+    short = max(1, least_words // 3)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_buffer(batch.column(1))
             for low, high in blocks(offsets):
-                at = offsets[low:high + 1]
-                one, start, stop, lines = hash_words(data, at, _BREAK, _VALUES[0])
-                two = hash_words(data, at, _BREAK, _VALUES[1])[0]
-                _, word, _, _ = hash_words(data, at)
-                words = np.searchsorted(word, stop) - np.searchsorted(word, start)
-                keep = words > 0
-                kept = np.concatenate([[0], np.cumsum(keep)])
-                firsts = kept[lines]
-                first, length = _windows(words[keep], firsts, least_words)
-                edges = np.searchsorted(first, np.arange(firsts[-1] + 1))
-                owner = np.repeat(np.arange(high - low), np.diff(firsts))
+                words, _, _, firsts = hash_words(data, offsets[low:high + 1], SPACE, _VALUES)
+                if len(words) < least_words:
+                    continue
+                prefix = prefix_hashes(words)
+                start = np.arange(len(words) - short + 1)
+                runs = run_hashes(prefix, start, start + short)
+                anchor = _first_smallest(runs, least_words - short + 1)
+                text = np.repeat(np.arange(high - low), np.diff(firsts))[:len(anchor)]
+                inside = np.flatnonzero(np.arange(len(anchor)) + least_words <= firsts[1:][text])
+                if not len(inside):
+                    continue
+                edge = np.flatnonzero(np.diff(anchor[inside], prepend=-1))
+                first, count = inside[edge], np.diff(edge, append=len(inside))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(owner + low)), pa.array((np.arange(len(owner)) - firsts[:-1][owner]).astype(np.int32)),
-                     pa.array(one[keep].view(np.int64)), pa.array(two[keep].view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(length.astype(np.int32)))],
-                    names=["doc", "place", "one", "two", "runs"])
+                    [batch.column(0).take(pa.array(text[first] + low)), pa.array((first - firsts[text[first]]).astype(np.int32)),
+                     pa.array(count.astype(np.int32)), pa.array(runs[anchor[first]].view(np.int64)),
+                     pa.array(run_hashes(prefix, first, first + count - 1 + least_words).view(np.int64))],
+                    names=["doc", "place", "windows", "anchor", "stretch"])
 
-    schema = with_columns(docs.select("doc").schema, "place int, one long, two long, runs array<int>")
-    return docs.select("doc", "text").mapInArrow(run, schema)
+    return texts.select("doc", "text").mapInArrow(run, with_columns(
+        texts.select("doc").schema, "place int, windows int, anchor long, stretch long"))
 
 
-def repeated_runs(docs: DataFrame, least_words: int) -> DataFrame:
-    """Runs that occurred before: ``doc``, ``place`` of the first line and number of ``lines``.
+def read_windows(texts: DataFrame, least_words: int) -> DataFrame:
+    """Hash ``window`` of each window of the stretches listed in the column ``wanted``, with its ``doc``, ``place`` and ``anchor``."""
 
-    ``docs`` has one row per document, with the columns ``doc`` (which also orders them) and ``text``.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_buffer(batch.column(1))
+            for low, high in blocks(offsets):
+                words, _, _, firsts = hash_words(data, offsets[low:high + 1], SPACE, _VALUES)
+                wanted = batch.column(2)[low:high]
+                stretches = wanted.flatten()
+                place, windows, anchor = (stretches.field(k).to_numpy() for k in range(3))
+                text = np.repeat(np.repeat(np.arange(high - low), wanted.value_lengths().to_numpy()), windows)
+                place = np.repeat(place - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
+                first = firsts[text] + place
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(text + low)), pa.array(place.astype(np.int32)), pa.array(np.repeat(anchor, windows)),
+                     pa.array(run_hashes(prefix_hashes(words), first, first + least_words).view(np.int64))],
+                    names=["doc", "place", "anchor", "window"])
+
+    return texts.select("doc", "text", "wanted").mapInArrow(run, with_columns(
+        texts.select("doc").schema, "place int, anchor long, window long"))
+
+
+def _stored(parts: DataFrame, path: str) -> DataFrame:
+    """The same rows read back from Parquet, where they take a fraction of a checkpoint's space."""
+    parts.write.parquet(path)
+    return parts.sparkSession.read.parquet(path)
+
+
+def _with_first(parts: DataFrame, keys: list[str], least_words: int) -> tuple[DataFrame, Column]:
+    """Adds the ``first`` place of equal parts, and tells which parts are later ones that don't overlap it."""
+    first = parts.groupBy(*keys).agg(F.min(F.struct("doc", "place")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    later = F.col("first").isNotNull() & (
+        ~F.col("first.doc").eqNullSafe(F.col("doc")) | (F.col("place") >= F.col("first.place") + least_words))
+    return parts.join(first.checkpoint(), keys, "left"), later
+
+
+def repeated_runs(texts: DataFrame, least_words: int) -> DataFrame:
+    """Runs of words that occurred before: ``doc``, ``place`` of the first word and number of ``words``.
+
+    ``texts`` has one row per document, with the columns ``doc`` (which also orders them) and ``text``.
     """
-    ranks = (name_repeated(read_lines(docs, least_words).checkpoint(), ["one", "two"])
-             .where("name IS NOT NULL").select("doc", "place", "name", "runs").checkpoint())
-    runs = ranks.select("doc", "place", F.explode("runs").alias("lines"))
-    longest = runs.agg(F.max("lines")).first()[0] or 0
-    ranks, size, shared = ranks.drop("runs"), 1, None
-    while size <= longest:
-        # A run between one and two times this long is told apart by the ranks at its two ends.
-        here = (runs.where(F.col("lines").between(size, 2 * size - 1)).join(ranks, ["doc", "place"])
-                .withColumn("end", F.col("place") + F.col("lines") - size))
-        last = ranks.select("doc", F.col("place").alias("end"), F.col("name").alias("other"))
-        here = here.join(last, ["doc", "end"]).select("doc", "place", "lines", "name", "other")
-        shared = here if shared is None else shared.unionByName(here)
-        if 2 * size <= longest:
-            after = ranks.select("doc", (F.col("place") - size).alias("place"), F.col("name").alias("other"))
-            pairs = ranks.join(after, ["doc", "place"]).checkpoint()
-            ranks = (name_repeated(pairs.withColumnRenamed("name", "half"), ["half", "other"])
-                     .where("name IS NOT NULL").select("doc", "place", "name").checkpoint())
-        size *= 2
-    if shared is None:
-        return runs
-    shared = shared.checkpoint()
-    key = ["lines", "name", "other"]
-    first = shared.groupBy(*key).agg(F.min(F.struct("doc", "place")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    elsewhere = ~F.col("first.doc").eqNullSafe(F.col("doc")) | (F.col("place") >= F.col("first.place") + F.col("lines"))
-    return shared.join(first, key).where(elsewhere).select("doc", "place", "lines")
+    folder = job_dir(texts.sparkSession, "lines")
+    stretches = _stored(read_stretches(texts, least_words), f"{folder}/all")
+    known = stretches.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor").checkpoint()
+    stretches, later = _with_first(_stored(stretches.join(known, "anchor", "left_semi"), f"{folder}/known"), ["anchor", "stretch"], least_words)
+    stretches = _stored(stretches.withColumn("later", later).drop("first", "stretch"), f"{folder}/compared")
+    # Whatever a later stretch holds is also in the first one like it, so only the others are compared window by window.
+    rest = stretches.where("NOT later")
+    several = rest.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor").checkpoint()
+    wanted = (rest.join(several, "anchor", "left_semi").groupBy("doc")
+              .agg(F.collect_set(F.struct("place", "windows", "anchor")).alias("wanted")))
+    windows = _stored(read_windows(texts.join(wanted.hint("shuffle_hash"), "doc"), least_words), f"{folder}/windows")
+    windows, again = _with_first(windows, ["anchor", "window"], least_words)
+    return (stretches.where("later").select("doc", "place", (F.col("windows") - 1 + least_words).alias("words"))
+            .unionByName(windows.where(again).select("doc", "place", F.lit(least_words).alias("words"))))
 
 
 def _cut(texts: pa.Array, runs: list[list[dict] | None]) -> Iterator[tuple[str | None, int]]:
-    """Each text without the lines of its runs, and how many lines that were."""
+    """Each text without the words of its runs, and how many lines lost words."""
     for text, gone in zip(texts, runs):
+        text = text.as_py()
         if not gone:
-            yield text.as_py(), 0
+            yield text, 0
             continue
-        lines = text.as_py().split("\n")
-        worded = [n for n, line in enumerate(lines) if line.strip(" \t\n\v\f\r")]
-        drop = np.zeros(len(worded) + 1, int)
+        first, last = np.array([m.span() for m in _WORD.finditer(text)]).T
+        drop = np.zeros(len(first) + 1, int)
         for run in gone:
             drop[run["place"]] += 1
-            drop[run["place"] + run["lines"]] -= 1
-        out = {worded[n] for n in np.flatnonzero(np.cumsum(drop[:-1]))}
-        yield "\n".join(line for n, line in enumerate(lines) if n not in out), len(out)
-
-
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 50) -> DataFrame:
-    """All columns of ``docs``, with repeated runs of lines cut from the text, and ``lines_removed``.
-
-    A run counts if it has at least ``least_words`` words; lines without a word
-    are passed over and stay.  Of equal runs the first in the order of ids (nulls
-    first) and lines stays.  Rows that repeat both id and text are one document
-    and are cut alike.  A null text stays null.
+            drop[run["place"] + run["words"]] -= 1
+        drop = np.cumsum(drop[:-1]) > 0
+        breaks = np.array([m.start() for m in re.finditer("\n", text)], int)
+        edges = np.flatnonzero(np.diff(drop, prepend=False, append=False))
+        out, at = [], 0
+        for a, b in zip(edges[::2], edges[1::2]):
+            # Of the white space around the run one side stays, the one with a line break if there is any.
+            start, stop = first[a], first[b] if b < len(first) else last[-1]
+            if a and (b == len(first) or "\n" not in text[last[a - 1]:first[a]] and "\n" in text[last[b - 1]:first[b]]):
+                start, stop = last[a - 1], last[b - 1]
+            out.append(text[at:start])
+            at = stop
+        yield "".join(out) + text[at:], len(np.unique(np.searchsorted(breaks, first[drop])))
+
+
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 50,
+                        whole_col: str | None = None) -> DataFrame:
+    """All columns of ``docs``, with repeated passages cut from the text, and ``lines_removed``, the lines that lost words.
+
+    A passage is a run of at least ``least_words`` words, in one line or over
+    several; words end at white space, which isn't compared.  Of equal passages
+    the first in the order of ids (nulls first) and words stays.  Rows that repeat
+    both id and text are one document and are cut alike.  A null text stays null.  ``whole_col`` names a further column
+    for the uncut text of rows that were cut; it is null in the others.
     """
     doc = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"))
     texts = docs.where(F.col(text_col).isNotNull()).select(doc.alias("doc"), F.col(text_col).alias("text"))
     runs = repeated_runs(texts, least_words).distinct()
-    gone = runs.groupBy("doc").agg(F.collect_list(F.struct("place", "lines")).alias("gone")).select(
+    gone = runs.groupBy("doc").agg(F.collect_list(F.struct("place", "words")).alias("gone")).select(
         F.col("doc.id").alias("gone_id"), F.col("doc.mark").alias("gone_mark"), "gone")
-    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"))
+    kept = docs.drop(text_col)
+    rows = docs.select(F.struct(*kept.columns).alias("row"), F.col(text_col).alias("text"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"))
     joined = rows.join(gone.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("mark") == F.col("gone_mark")), "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = list(_cut(batch.column(1), batch.column(2).to_pylist()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([d[0] for d in done], pa.string()),
-                                              pa.array([d[1] for d in done], pa.int32())], names=["row", "text", "lines_removed"])
-
-    kept = docs.drop(text_col)
-    cut = joined.select(F.struct(*(F.col("row")[c].alias(c) for c in kept.columns)).alias("row"), "text", "gone")
-    done = cut.mapInArrow(run, with_columns(cut.select("row", "text").schema, "lines_removed int"))
-    return done.select(*(F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns), "lines_removed")
+            removed = pa.array([d[1] for d in done], pa.int32())
+            whole = pc.if_else(pc.greater(removed, 0), batch.column(1), pa.scalar(None, batch.column(1).type))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([d[0] for d in done], pa.string()), removed, whole],
+                                             names=["row", "text", "lines_removed", "whole"])
+
+    cut = joined.select("row", "text", "gone")
+    done = cut.mapInArrow(run, with_columns(cut.select("row", "text").schema, "lines_removed int, whole string"))
+    more = [F.col("whole").alias(whole_col)] if whole_col else []
+    return done.select(*(F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns), "lines_removed", *more)
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,6 +83,32 @@ def test_later_copies_of_passages_are_cut(odd_docs):
     assert got[9]["text"] == "one" and got[11]["name"] == "x"
 
 
+def test_passages_within_lines_are_cut(spark):
+    passage, short = prose(20, 49), prose(21, 48)
+    rows = [(1, f"{prose(22, 9)} {passage} {prose(23, 70)}"), (2, f"{prose(24, 5)} {passage}\n{prose(25, 5)} {short}"), (3, f"{short} {prose(26, 9)}"),
+            (4, f"{prose(27, 3)}\n{passage} {prose(28, 3)}\n{prose(23, 70)}"), (5, "again " * 120)]
+    got = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["text"], r["lines_removed"]) for r in got} == {
+        1: (rows[0][1], 0), 2: (f"{prose(24, 5)}\n{prose(25, 5)} {short}", 1), 3: (rows[2][1], 0),
+        4: (f"{prose(27, 3)}\n{prose(28, 3)}", 2), 5: ("again " * 50, 1)}
+
+
+def test_cut_passages_match_brute_force(spark):
+    rng = np.random.default_rng(5)
+    parts = [prose(30 + k, int(n)).split() for k, n in enumerate(rng.integers(3, 60, 25))]
+    texts = [sum((parts[k] for k in rng.integers(0, 25, 12)), []) for _ in range(60)]
+    seen, want = {}, {}
+    for i, words in enumerate(texts):
+        gone = set()
+        for k in range(len(words) - 49):
+            first = seen.setdefault(tuple(words[k:k + 50]), (i, k))
+            if first[0] != i or k >= first[1] + 50:
+                gone.update(range(k, k + 50))
+        want[i] = [w for k, w in enumerate(words) if k not in gone]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    assert {r["doc_id"]: r["text"].split() for r in lines.drop_repeated_lines(docs).collect()} == want
+
+
 def test_items_are_found_with_changed_words(spark):
     item = prose(9, 30)
     words = item.split()
