@@ -25,6 +25,7 @@ from quarry.sources.tables import table_path
 BREAKS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 _MOST_TERMS = (1 << 31) - 1
 _TERMS_AT_ONCE = 1_000_000
+_BLOCK_BITS = 10  # so many bits of a term's place are left out in naming the block it is compared in
 
 
 def vocabulary_parts(docs: DataFrame, terms_at_once: int) -> list[tuple[str, int]]:
@@ -68,7 +69,7 @@ def count_terms(rows: DataFrame, least_docs: int) -> DataFrame:
     # An empty vocabulary can't be fitted.  The empty term, which no text has, prevents that.
     filler = spark.range(least_docs).select(F.array(F.lit("")).alias("terms"))
     model = (CountVectorizer(inputCol="terms", outputCol="vector", minDF=least_docs, vocabSize=_MOST_TERMS)
-             .fit(rows.select("terms").unionByName(filler)))
+             .fit(rows.select(F.array_distinct("terms").alias("terms")).unionByName(filler)))
     names = model.vocabulary
     vocabulary = pa.table({"place": pa.array(np.arange(len(names), dtype=np.int32)), "term": pa.array(names, pa.string())})
     vector = F.unwrap_udt("vector")
@@ -86,29 +87,51 @@ def _gap(p: str, q: str) -> str:
     return f"(({p} - {q}) * ({p} - {q}) div {q})"
 
 
+def _joint_gaps(table: pa.Table) -> pa.Table:
+    """Per pair of groups that share terms: by how much those change the gaps, against terms that only one of them has."""
+    order = np.argsort(table["key"].to_numpy(), kind="stable")
+    key, group, p, rare = (table[c].to_numpy()[order] for c in ("key", "g", "p", "rare"))
+
+    def gap(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+        return (p - q) * (p - q) // q
+
+    found = [np.zeros((3, 0), np.int64)]
+    for step in range(1, len(key)):  # rows of one term are neighbours
+        left = np.flatnonzero(key[step:] == key[:-step])
+        if not len(left):
+            break
+        for i, j in ((left, left + step), (left + step, left)):
+            value = gap(p[i], p[j]) - gap(p[i], rare[j]) - gap(rare[i], p[j]) + gap(rare[i], rare[j])
+            found.append(_summed(np.stack([group[i], group[j], value])))
+    a, b, value = _summed(np.concatenate(found, axis=1))
+    return pa.table({"a": a, "b": b, "value": value})
+
+
+def _summed(rows: np.ndarray) -> np.ndarray:
+    """Sums the third row over equal pairs of the first two."""
+    rows = rows[:, np.lexsort(rows[1::-1])]
+    starts = np.flatnonzero(np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0))) if rows.shape[1] else []
+    return np.stack([rows[0, starts], rows[1, starts], np.add.reduceat(rows[2], starts)]) if len(starts) else rows
+
+
 def _compare_sources(shares: DataFrame, groups: DataFrame) -> DataFrame:
     """``lang``, ``source``, ``item`` (another source) and ``value``, the sum of their gaps over all terms.
 
     ``rare`` is a source's share of any term it doesn't have.  Summing starts from the gap
     between two such shares for every term.  Terms that only one of both has are corrected by
-    how many of them have which share; only terms that both have are joined.
+    how many of them have which share; only terms that both have are compared one by one.
     """
-    one, two = (groups.select("lang", "terms", F.col("source").alias(k), F.col("rare").alias(f"rare_{k}")) for k in "ab")
+    one, two = (groups.select("lang", "terms", F.col("g").alias(k), F.col("source").alias(f"source_{k}"), F.col("rare").alias(f"rare_{k}")) for k in "ab")
     pairs = one.join(two.drop("terms"), "lang").where("a <> b")
     unseen = _gap("rare_a", "rare_b")
-    alike = shares.groupBy("lang", "source", "p").agg(F.count(F.lit(1)).alias("k"))
-    mine = pairs.join(alike.withColumnRenamed("source", "a"), ["lang", "a"]).selectExpr(
-        "lang", "a", "b", f"k * ({_gap('p', 'rare_b')} - {unseen}) AS value")
-    other = pairs.join(alike.withColumnRenamed("source", "b"), ["lang", "b"]).selectExpr(
-        "lang", "a", "b", f"k * ({_gap('rare_a', 'p')} - {unseen}) AS value")
-    left, right = (shares.select("lang", "key", F.col("source").alias(k), F.col("p").alias(f"p_{k}"), F.col("rare").alias(f"rare_{k}")) for k in "ab")
-    both = (left.join(right.drop("lang"), "key").where("a < b").groupBy("lang", "a", "b").agg(*(
-        F.sum(F.expr(f"{_gap(f'p_{x}', f'p_{y}')} - {_gap(f'p_{x}', f'rare_{y}')} - {_gap(f'rare_{x}', f'p_{y}')} + {_gap(f'rare_{x}', f'rare_{y}')}")).alias(f"{x}{y}")
-        for x, y in ("ab", "ba"))))
-    both = both.selectExpr("lang", "inline(array(struct(a, b, ab AS value), struct(b AS a, a AS b, ba AS value)))")
-    start = pairs.selectExpr("lang", "a", "b", f"coalesce(terms * {unseen}, 0) AS value")
-    parts = start.unionByName(mine).unionByName(other).unionByName(both)
-    return parts.groupBy("lang", F.col("a").alias("source"), F.col("b").alias("item")).agg(F.sum("value").alias("value"))
+    alike = shares.groupBy("g", "p").agg(F.count(F.lit(1)).alias("k")).checkpoint()
+    start = pairs.selectExpr("a", "b", f"coalesce(terms * {unseen}, 0) AS value")
+    mine = pairs.join(alike.withColumnRenamed("g", "a"), "a").selectExpr("a", "b", f"k * ({_gap('p', 'rare_b')} - {unseen}) AS value")
+    other = pairs.join(alike.withColumnRenamed("g", "b"), "b").selectExpr("a", "b", f"k * ({_gap('rare_a', 'p')} - {unseen}) AS value")
+    both = (shares.select("key", "g", "p", "rare").groupBy(F.shiftright("key", _BLOCK_BITS).alias("block"))
+            .applyInArrow(_joint_gaps, "a long, b long, value long"))
+    total = start.unionByName(mine).unionByName(other).unionByName(both).groupBy("a", "b").agg(F.sum("value").alias("value"))
+    return total.join(pairs, ["a", "b"]).select("lang", F.col("source_a").alias("source"), F.col("source_b").alias("item"), "value")
 
 
 def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source",
@@ -145,13 +168,14 @@ def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "
     langs = whole.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("n_lang").alias("total_lang"))
     groups = (docs.select("lang", "source").distinct().join(langs, "lang", "left")
               .join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
-              .fillna(0, ["total"]).withColumn("rare", _share("0", "total", "terms")).checkpoint())
-    shares = (counts.join(groups, ["lang", "source"]).withColumn("p", _share("n", "total", "terms"))
-              .select("lang", "source", "key", "term", "p", "rare", "terms", "total_lang"))
+              .fillna(0, ["total"]).withColumn("rare", _share("0", "total", "terms")).withColumn("g", F.monotonically_increasing_id()).checkpoint())
+    shares = (counts.join(groups, ["lang", "source"])
+              .select("g", "lang", "source", "key", "term", "n", "total_lang", "terms", "rare", _share("n", "total", "terms").alias("p")).checkpoint())
 
-    usual = shares.join(whole.select("key", "n_lang"), "key").withColumn("q", _share("n_lang", "total_lang", "terms"))
+    usual = (shares.withColumn("n_lang", F.sum("n").over(Window.partitionBy("key")))
+             .withColumn("q", _share("n_lang", "total_lang", "terms")).where("p > q"))
     best = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    terms = (usual.where("p > q").selectExpr("lang", "source", "'term' AS part", "term AS item", f"{_gap('p', 'q')} AS value")
+    terms = (usual.selectExpr("lang", "source", "'term' AS part", "term AS item", f"{_gap('p', 'q')} AS value")
              .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top))
     pairs = (_compare_sources(shares, groups).selectExpr("lang", "source", "'pair' AS part", "item", "value")
              .withColumn("rank", F.row_number().over(best)))
