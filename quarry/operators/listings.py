@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from quarry.functions.html import span_text, span_texts, split_elements
+from quarry.operators.nearest import nearest_places
+from quarry.session import job_dir
 
 CARD_CLASS = "zsg-photo-card-content zsg-aspect-ratio-content"
 FACT_CLASS = "ds-body ds-home-fact-value"
@@ -201,3 +203,22 @@ def price_per_sqft_by_area(listings: DataFrame, suffix: str = "-Chicago-IL", acc
                  F.percentile_approx(ppsf, 0.5, accuracy).alias("median_ppsf"),
                  F.min(ppsf).alias("min_ppsf"), F.max(ppsf).alias("max_ppsf")))
 
+
+def comparable_prices(geocoded: DataFrame, k: int = 5) -> DataFrame:
+    """Each located listing with a price next to the median price per square foot of its ``k`` nearest comparables.
+
+    Comparables have the same building type and another address; any as near as the
+    last one count too.  ``price_ratio`` is above 1 where a home is priced high for its
+    surroundings.  A home without comparables, or an area of 0, has no ratio.
+    """
+    spark = geocoded.sparkSession
+    path = f"{job_dir(spark, 'comparable_listings')}/homes"
+    known = [F.col(c).isNotNull() & ~F.isnan(c) for c in ("latitude", "longitude")]
+    (geocoded.where(F.col("Price").isNotNull() & known[0] & known[1]).select(*LISTING_FIELDS, "latitude", "longitude").distinct()
+     .withColumn("price_per_sqft", F.try_divide("Price", "Sqrft")).withColumn("id", F.monotonically_increasing_id()).write.parquet(path))
+    homes = spark.read.parquet(path)
+    found = nearest_places(homes, "Building", "Address", k).join(homes.select(F.col("id").alias("near"), F.col("price_per_sqft").alias("other")), "near")
+    stats = found.groupBy("id").agg(F.count(F.lit(1)).alias("n_comparables"), F.max("km").alias("farthest_km"), F.median("other").alias("comparable_price_per_sqft"))
+    return (homes.join(stats, "id", "left").fillna(0, ["n_comparables"])
+            .withColumn("price_ratio", F.try_divide("price_per_sqft", "comparable_price_per_sqft"))
+            .select(*LISTING_FIELDS, "price_per_sqft", "n_comparables", "farthest_km", "comparable_price_per_sqft", "price_ratio"))

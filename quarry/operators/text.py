@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from quarry.functions.text import pad_left
+from quarry.operators.nearest import top_matches
+from quarry.operators.ordering import global_row_number
 from quarry.session import BROADCAST_LIMIT_BYTES
 
 
@@ -214,3 +216,18 @@ def _document_vectors_join(tokens: DataFrame, vectors: DataFrame, key: str, col:
     mean = F.transform(vector_to_array("_sum"), lambda x: x / F.col("n_tokens"))
     return out.select(key, F.when(F.col("_sum").isNull(), zeros).otherwise(mean).alias("vector"),
                       "n_tokens", F.coalesce("n_known", F.lit(0)).cast("int").alias("n_known"))
+
+
+def nearest_words(vectors: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` other words of highest cosine similarity for each word: ``word``, ``rank``, ``neighbour``, ``similarity``, ``vector``.
+
+    A vector of zeros has similarity 0 to every word.  Equal ones come in the order of the words.
+    """
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    unit = F.transform("vector", lambda x: F.coalesce(F.try_divide(x, F.col("length")), F.lit(0.0)))
+    words = vectors.join(global_row_number(vectors.select("word"), ["word"], "item"), "word").withColumn("length", length)
+    units = words.select("item", unit.alias("vector"))
+    found = top_matches(units.select(F.col("item").alias("query"), "vector", F.array("item").alias("skip")), units, k)
+    names = words.select("item", F.col("word").alias("neighbour"))
+    return (found.join(names, "item").join(words.select(F.col("item").alias("query"), "word", "vector"), "query")
+            .select("word", "rank", "neighbour", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "score")).alias("similarity"), "vector"))

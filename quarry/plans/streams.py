@@ -8,6 +8,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans.episodes import EPISODE_SCORES_SQL
+from quarry.plans.text_models import saved_toxicity_model, score_questions
 from quarry.session import job_dir
 from quarry.streaming import jobs
 
@@ -34,6 +35,16 @@ def listing_page_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                                _state_dir(spark, "listing_stream", data_dir))
 
 
+def moderation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions that the newest saved toxicity model scores above 0.3, queued for a human moderator.
+
+    A newer model starts a queue of its own, so all scores in a queue come from one model.
+    """
+    run = saved_toxicity_model(spark, data_dir)
+    return jobs.moderation_queue_stream(spark, data_dir, "questions.parquet", _state_dir(spark, "moderation_stream", f"{data_dir} {run}"),
+                                        lambda questions: score_questions(questions, run))
+
+
 # --- the same results in SQL -------------------------------------------------------
 
 REVIEW_STREAM_COUNTS_SQL = """

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from quarry.functions.text import MISSING_TEXT
 from quarry.operators import metrics as m
 from quarry.operators import text as tx
+from quarry.operators.epochs import fit_by_epoch
 from quarry.operators.splits import exact_split, random_split
 from quarry.plans.question_text import (EMBED_SEED, MAXLEN, NUM_WORDS, embedding_matrix, encode_sequences,
                                        tokenize_questions, word_vectors)
@@ -116,14 +116,14 @@ def _toxicity_pipeline() -> Pipeline:
                            maxIter=100, regParam=0.01, elasticNetParam=0.0)])
 
 
-def train_toxicity(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    """Fit the classifier on the training side and store model, vocabulary and embedding matrix.
+def _prepared_questions(spark: SparkSession, data_dir: str, model_dir: str, val: float = 0.0) -> DataFrame:
+    """Model inputs of every distinct question with its ``target`` and ``split``.
 
-    Returns the scored test questions.  Class weights balance the rare toxic
-    label, so the 0.5 cutoff is meaningful.
+    The vocabulary comes from the training side only.  It is stored in ``model_dir``
+    with its embedding matrix.
     """
     questions = read_table(spark, data_dir, "questions").dropDuplicates(["qid"])
-    split = exact_split(questions.select("qid"), "qid", 0.2, 0.0, 2018)
+    split = exact_split(questions.select("qid"), "qid", 0.2, val, 2018)
     labelled = questions.join(split, "qid")
     train_q = labelled.filter(F.col("split") == "train")
     vocab = tx.fit_vocabulary(tokenize_questions(
@@ -134,8 +134,17 @@ def train_toxicity(spark: SparkSession, data_dir: str, model_dir: str) -> DataFr
     matrix = tx.embedding_matrix(vocab, vectors, tx.embedding_stats(vectors), NUM_WORDS, EMBED_SEED)
     matrix.write.parquet(f"{model_dir}/matrix")
     matrix = spark.read.parquet(f"{model_dir}/matrix")
-    feats = _toxicity_inputs(labelled.select("qid", "question_text"), vocab, matrix) \
+    return _toxicity_inputs(labelled.select("qid", "question_text"), vocab, matrix) \
         .join(labelled.select("qid", F.col("target").cast("double").alias("target"), "split"), "qid")
+
+
+def train_toxicity(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Fit the classifier on the training side and store model, vocabulary and embedding matrix.
+
+    Returns the scored test questions.  Class weights balance the rare toxic
+    label, so the 0.5 cutoff is meaningful.
+    """
+    feats = _prepared_questions(spark, data_dir, model_dir)
     counts = {r["target"]: r["count"] for r in feats.filter(F.col("split") == "train").groupBy("target").count().collect()}
     total = sum(counts.values())
     weight = F.when(F.col("target") == 1.0, F.lit(total / (2.0 * max(counts.get(1.0, 1), 1)))) \
@@ -180,19 +189,40 @@ def latest_toxicity_model(spark: SparkSession, data_dir: str) -> str | None:
     return run.rsplit("/done", 1)[0] if run else None
 
 
-def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every distinct question with the saved toxicity model (trained first if none is saved)."""
-    run = latest_toxicity_model(spark, data_dir)
-    if run is None:
+def saved_toxicity_model(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the newest saved model, which is trained first if there is none."""
+    if latest_toxicity_model(spark, data_dir) is None:
         toxicity_job(spark, data_dir)
-        run = latest_toxicity_model(spark, data_dir)
+    return latest_toxicity_model(spark, data_dir)
+
+
+def score_questions(questions: DataFrame, run: str) -> DataFrame:
+    """``qid``, ``score`` and ``predicted`` of each question by the model in the folder ``run``."""
+    spark = questions.sparkSession
     model = PipelineModel.load(f"{run}/pipeline")
     vocab, matrix = spark.read.parquet(f"{run}/vocabulary"), spark.read.parquet(f"{run}/matrix")
-    questions = read_table(spark, data_dir, "questions").dropDuplicates(["qid"]).select(
-        "qid", F.coalesce("question_text", F.lit(MISSING_TEXT)).alias("question_text"))
     return _score(model, _toxicity_inputs(questions, vocab, matrix)).select("qid", "score", "predicted")
 
 
+def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every distinct question with the saved toxicity model (trained first if none is saved)."""
+    questions = read_table(spark, data_dir, "questions").dropDuplicates(["qid"])
+    return score_questions(questions, saved_toxicity_model(spark, data_dir))
+
+
+def toxicity_training_history(spark: SparkSession, data_dir: str, epochs: int = 3) -> DataFrame:
+    """Loss and accuracy of the toxicity classifier after each pass, to see where it starts to overfit.
+
+    A third of the questions outside the test side are kept for validation.  The best epoch's
+    model is stored beside the vocabulary that it was fitted with.
+    """
+    run = job_dir(spark, "toxicity_history")
+    feats = _prepared_questions(spark, data_dir, run, val=0.34)
+    feats.select("qid", "split", F.col("target").alias("label"), F.filter("ids", lambda i: i > 0).alias("ids"),
+                 vector_to_array("emb").alias("vector")).where("split <> 'test'").write.parquet(f"{run}/features")
+    return fit_by_epoch(spark.read.parquet(f"{run}/features"), "qid", NUM_WORDS, 300, run, epochs)
+
+
 # --- n-gram filter features -----------------------------------------------------------
 
 def ngram_filters(widths=(1, 2, 3, 5), n_filters: int = 128, dim: int = 300, seed: int = 2018):

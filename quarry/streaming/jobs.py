@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -157,3 +158,27 @@ def listing_stream(spark: SparkSession, source_dir: str, pattern: str, out_dir:
                            T.StructField("Bathrooms", T.DoubleType()), T.StructField("Sqrft", T.IntegerType()),
                            T.StructField("href", T.StringType())])
     return _batches(spark, f"{out_dir}/listings", schema)
+
+
+MODERATION_SCHEMA = T.StructType([T.StructField("qid", T.StringType()), T.StructField("question_text", T.StringType()),
+                                  T.StructField("score", T.DoubleType())])
+
+
+def moderation_queue_stream(spark: SparkSession, source_dir: str, pattern: str, out_dir: str, score: Callable[[DataFrame], DataFrame],
+                            cutoff: float = 0.3, max_files: int | None = None) -> DataFrame:
+    """Questions above ``cutoff``, each queued once with its text and score, as they arrive.
+
+    ``score`` turns rows of ``qid`` and ``question_text`` into ``qid`` and ``score``.  New
+    questions of a batch are stored first, since scoring reads them more than once.
+    """
+    questions = read_stream(spark, source_dir, pattern, "questions", max_files).select("qid", "question_text").dropDuplicates(["qid"])
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        arrived = _attempt(f"{out_dir}/arrived", batch_id)
+        batch.write.parquet(arrived)
+        rows = spark.read.parquet(arrived)
+        suspicious = score(rows).where(F.col("score") > cutoff).select("qid", "score")
+        rows.join(suspicious, "qid").write.parquet(_attempt(f"{out_dir}/queue", batch_id))
+
+    _run(questions.writeStream.outputMode("append").foreachBatch(publish), f"{out_dir}/checkpoint")
+    return _batches(spark, f"{out_dir}/queue", MODERATION_SCHEMA)
