@@ -107,7 +107,7 @@ def one_pass(rows: DataFrame, model: LinearModel, key: str, epoch: int, rate: fl
     return after
 
 
-def fit_by_epoch(rows: DataFrame, key: str, n_ids: int, width: int, folder: str, epochs: int = 3, rate: float = 0.1) -> DataFrame:
+def fit_by_epoch(rows: DataFrame, key: str, n_ids: int, width: int, folder: str, epochs: int = 3, rate: float = 0.05) -> DataFrame:
     """Trains on rows whose ``split`` is 'train' and measures those and the 'val' rows after each pass.
 
     ``rows`` has ``ids`` below ``n_ids``, a ``vector`` of ``width`` values and a 0/1 ``label``.  Each new
@@ -134,5 +134,5 @@ def fit_by_epoch(rows: DataFrame, key: str, n_ids: int, width: int, folder: str,
         history.append({"epoch": epoch, "loss": one["log_loss"], "val_loss": two["log_loss"], "acc": one["accuracy"], "val_acc": two["accuracy"],
                         "n_train": one["n"], "n_val": two["n"], "best": best})
     schema = "epoch int, loss double, val_loss double, acc double, val_acc double, n_train long, n_val long, best boolean"
-    spark.createDataFrame(history, schema).write.parquet(f"{folder}/history")
+    spark.createDataFrame(history, schema).coalesce(1).write.parquet(f"{folder}/history")
     return spark.read.schema(schema).parquet(f"{folder}/history")
