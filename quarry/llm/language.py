@@ -194,16 +194,19 @@ def fit_languages(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id
     return ContextTrees(langs, place[names.indices.to_numpy()], found["code"].to_numpy(), found["n"].to_numpy())
 
 
-def predict_language(docs: DataFrame, trees: ContextTrees | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def predict_language(docs: DataFrame, trees: ContextTrees | None, id_col: str = "doc_id", text_col: str = "text",
+                     keep_text: bool = False) -> DataFrame:
     """Per input row: its id, ``lang_pred``, ``score`` and ``bits_per_byte``.
 
     ``score`` is the language's probability among the learned ones, given code
     lengths and equal priors.  A text that is null or has no letter is ``und``
     with score 0, as is everything when nothing was learned.  Repeated rows and
-    null ids stay as they are; other columns are left out.
+    null ids stay as they are; other columns are left out, and so is the text unless
+    ``keep_text`` asks for it.
     """
     shared = docs.sparkSession.sparkContext.broadcast(trees)
-    schema = (docs.select(docs[id_col]).schema.add("lang_pred", "string").add("score", "double").add("bits_per_byte", "double"))
+    kept = [id_col, text_col] if keep_text else [id_col]
+    schema = (docs.select(*(docs[c] for c in kept)).schema.add("lang_pred", "string").add("score", "double").add("bits_per_byte", "double"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = shared.value
@@ -222,9 +225,9 @@ def predict_language(docs: DataFrame, trees: ContextTrees | None, id_col: str =
                 rate = least / np.maximum(np.diff(offsets), 1)
             names = np.array([*(trees.langs if trees else []), UNDETERMINED], object)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names[np.where(letters, best, -1)], pa.string()),
+                [*(batch.column(k) for k in range(len(kept))), pa.array(names[np.where(letters, best, -1)], pa.string()),
                  pa.array(np.where(letters, score, 0.0)), pa.array(np.where(letters, rate, 0.0))],
-                names=[id_col, "lang_pred", "score", "bits_per_byte"])
+                names=[*kept, "lang_pred", "score", "bits_per_byte"])
 
     return docs.select(docs[id_col], docs[text_col]).mapInArrow(run, schema)
 

@@ -31,7 +31,7 @@ _MARK_BYTES = MARK.encode()
 # Distinct parts whose encoding a worker remembers at most.
 REMEMBERED_PARTS = 500_000
 # Texts are encoded in groups of about this many bytes, to bound memory.
-GROUP_BYTES = 1 << 22
+GROUP_BYTES = 1 << 20
 OUTPUTS = {
     "ids": "array<int>", "span_starts": "array<long>", "span_ends": "array<long>", "decoded": "string",
     "n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string", "source_bytes": "long",
