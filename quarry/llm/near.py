@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -225,10 +225,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         both = pairs.join(sets_of["a"], "a").join(sets_of["b"], "b")
         return promising(both.withColumn("shared", F.size(F.array_intersect("prefix_a", "prefix_b"))), percent).checkpoint()
 
-    lists = (known.select(F.posexplode("prefix").alias("place", "shingle"), F.col("row").alias("node"), "n", "typical")
-             .join(detail.select("node"), "node", "left_semi"))
-    heads = lists.groupBy("shingle").agg(F.max_by("node", "typical").alias("head"), F.count(F.lit(1)).alias("nodes"))
-    lists = lists.drop("typical").join(heads.where("nodes > 1").drop("nodes"), "shingle").checkpoint()
+    own = (known.select(F.col("row").alias("node"), F.col("n").cast("int").alias("n"), F.col("typical").cast("float").alias("typical"), "prefix")
+           .join(detail.select("node"), "node", "left_semi"))
+    # One pass over all prefixes finds each shingle's most typical node and drops those that only one has.
+    same = Window.partitionBy("shingle")
+    lists = (own.select(F.posexplode("prefix").alias("place", "shingle"), "node", "n", "typical")
+             .withColumn("nodes", F.count(F.lit(1)).over(same)).withColumn("head", F.max_by("node", "typical").over(same))
+             .where("nodes > 1").drop("nodes", "typical").checkpoint())
     first = worthwhile(lists.where("node <> head").select(F.least("head", "node").alias("a"), F.greatest("head", "node").alias("b")).distinct())
     groups = connected_components(similar_pairs(first, detail, texts, size, percent))
 
