@@ -163,8 +163,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     several; words end at white space, which isn't compared.  Of equal passages
     the first in the order of ids (nulls first) and words stays.  Rows that repeat
     both id and text are one document and are cut alike.  A null text stays null.  ``whole_col`` names a further column
-    for the uncut text of rows that were cut; it is null in the others.
+    for the uncut text of rows that were cut; it is null in the others.  An input column
+    with the name of one of these is replaced.
     """
+    docs = docs.drop(*({"lines_removed", whole_col} - {None, id_col, text_col}))
     doc = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"))
     texts = docs.where(F.col(text_col).isNotNull()).select(doc.alias("doc"), F.col(text_col).alias("text"))
     runs = repeated_runs(texts, least_words).distinct()
