@@ -51,10 +51,10 @@ class Items:
         data, offsets = text_buffer(texts)
         words, _, _, firsts = hash_words(data, offsets, NOT_ALNUM)
         self.ids, self.words = ids, [words[a:b] for a, b in zip(firsts, firsts[1:])]
-        self.most = [int(len(w) * tolerance) for w in self.words]
+        self.most = [int(len(w) * tolerance) if len(w) >= least_words else 0 for w in self.words]
         found: dict[int, list[tuple[int, int, int]]] = {}
         for n, (item, most) in enumerate(zip(self.words, self.most)):
-            if len(item) < least_words:
+            if not len(item):
                 continue
             edges = np.linspace(0, len(item), most + 2).astype(int)
             for piece, key in zip(edges, run_hashes(prefix_hashes(item), edges[:-1], edges[1:]).tolist()):
@@ -102,7 +102,8 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
     Words are runs of letters and digits, with A-Z folded.  Of several places the
     one with fewest edits counts, the first of equals.  Items of fewer than
-    ``least_words`` words are no evidence and are left out, as are null texts.
+    ``least_words`` words are found only where no word is changed.  Null texts and texts
+    without words are found nowhere.
     Items are searched in blocks of about ``items_at_once``, each against all
     documents.  Repeated rows and null ids are matched like any other.
     """

@@ -121,6 +121,14 @@ def test_items_are_found_with_changed_words(spark):
     assert (got[1]["start"], got[1]["stop"]) == (8, 8 + len(item))
 
 
+def test_short_items_are_found_unchanged(spark):
+    texts = ["The Red fox, runs home! Now", "the red fox walks home", "fox", None, "red"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tests = spark.createDataFrame([(1, "red fox runs home now"), (2, "Fox"), (3, " - "), (4, "")], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["edits"]) for r in decontaminate.find_items(docs, tests).collect()}
+    assert found == {(0, 1, 0), (0, 2, 0), (1, 2, 0), (2, 2, 0)}
+
+
 def test_myers_distance_matches_dynamic_programming():
     rng = np.random.default_rng(3)
     for _ in range(200):
