@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -229,20 +229,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
            .join(detail.select("node"), "node", "left_semi"))
     # One pass over all prefixes finds each shingle's most typical node and drops those that only one has.
     same = Window.partitionBy("shingle")
+    # All that two sets share comes from the first shared shingle on, so enough must be left there.
+    def enough(left_a: str, left_b: str, n_a: str, n_b: str) -> Column:
+        return F.least(left_a, left_b) * (100 + percent) >= (F.col(n_a) + F.col(n_b)) * percent
+
     lists = (own.select(F.posexplode("prefix").alias("place", "shingle"), "node", "n", "typical")
-             .withColumn("nodes", F.count(F.lit(1)).over(same)).withColumn("head", F.max_by("node", "typical").over(same))
-             .where("nodes > 1").drop("nodes", "typical").checkpoint())
+             .withColumn("left", F.col("n") - F.col("place"))
+             .withColumn("nodes", F.count(F.lit(1)).over(same)).withColumn("top", F.max_by(F.struct("node", "n", "left"), "typical").over(same))
+             .where("nodes > 1").withColumn("head", F.when(enough("left", "top.left", "n", "top.n"), F.col("top.node")))
+             .select("shingle", "node", "n", "left", "head").checkpoint())
     first = worthwhile(lists.where("node <> head").select(F.least("head", "node").alias("a"), F.greatest("head", "node").alias("b")).distinct())
     groups = connected_components(similar_pairs(first, detail, texts, size, percent))
 
     # What is left: pairs of different groups.
     lists = lists.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = lists.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
-    lists = lists.join(mixed, "shingle").select("shingle", "node", "root", "n", (F.col("n") - F.col("place")).alias("left")).checkpoint()
+    lists = lists.join(mixed, "shingle").select("shingle", "node", "root", "n", "left").checkpoint()
     one, two = (lists.select("shingle", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "root", "n", "left"))) for k in "ab")
-    # All that two sets share comes from the first shared shingle on, so enough must be left there.
     rest = (one.join(two, "shingle").where("node_a < node_b AND root_a <> root_b")
-            .where(F.least("left_a", "left_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
+            .where(enough("left_a", "left_b", "n_a", "n_b"))
             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
     rest = worthwhile(rest.join(first, ["a", "b"], "left_anti"))
     more = similar_pairs(rest, detail, texts, size, percent)
