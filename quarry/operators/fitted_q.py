@@ -2,9 +2,10 @@
 
 Round k + 1 sets, for every seen (state, action),
     Q(s, a) = mean over its transitions of r + (1 - done) * gamma * max_a' Q_k(s', a'),
-the max taken over actions seen at s' (0 when s' has none).  Transitions
-are first collapsed to (state, action, next_state, done) with reward sums and
-counts, so each round is one join against the per-state values and one
+the max taken over actions seen at s' (0 when s' has none).  States are long
+arrays, so each is numbered once and the rounds join and group by its number.
+Transitions are first collapsed to (state, action, next state, done) with reward
+sums and counts, so each round is one join against the per-state values and one
 grouped aggregate.  Every round is written below the run folder and read
 back, which keeps the plan from growing and lets a stopped job resume from
 its last finished round.
@@ -12,13 +13,13 @@ its last finished round.
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
-from quarry.session import BROADCAST_LIMIT_BYTES
 from quarry.sources.storage import finished_attempts
 
 
@@ -35,58 +36,62 @@ def _write_once(df: DataFrame, folder: str) -> str:
     return path
 
 
+def number_states(transitions: DataFrame, states: DataFrame) -> DataFrame:
+    """Transitions collapsed to ``s``, ``action``, ``next_s`` and ``done``, with reward sum and count.
+
+    ``next_s`` is NULL for a state in which no action was seen.
+    """
+    grouped = (transitions.groupBy("state", "action", "next_state", "done")
+               .agg(F.sum("reward").alias("r_sum"), F.count(F.lit(1)).alias("n")))
+    known = states.select(F.col("state").alias("known"), "s")
+    following = states.select(F.col("state").alias("next_state"), F.col("s").alias("next_s"))
+    return (grouped.join(known, F.col("state").eqNullSafe(F.col("known"))).join(following, "next_state", "left")
+            .select("s", "action", "next_s", "done", "r_sum", "n"))
+
+
+def next_round(moves: DataFrame, q: DataFrame, gamma: float) -> DataFrame:
+    """Q of each seen ``s`` and ``action`` after one more round."""
+    values = q.groupBy(F.col("s").alias("next_s")).agg(F.max("q").alias("v"))
+    future = F.when(F.col("done"), F.lit(0.0)).otherwise(F.lit(gamma) * F.coalesce(F.col("v"), F.lit(0.0)))
+    return (moves.join(values, "next_s", "left").groupBy("s", "action")
+            .agg(((F.sum("r_sum") + F.sum(future * F.col("n"))) / F.sum("n")).alias("q"), F.sum("n").alias("n")))
+
+
 def fitted_q(transitions: DataFrame, run_dir: str, gamma: float = 0.95, rounds: int = 20) -> DataFrame:
     """Q after ``rounds`` rounds: one row per seen (state, action) with q and transition count n.
 
-    Writes ``transitions``, ``round=k`` and ``metrics/round=k`` (mean squared
+    Writes ``states``, ``transitions``, ``round=k`` and ``metrics/round=k`` (mean squared
     change of Q and mean over states of max Q) below ``run_dir``.
     """
     spark = transitions.sparkSession
-    tpath = finished(spark, f"{run_dir}/transitions")
-    if tpath is None:
-        grouped = (transitions.groupBy("state", "action", "next_state", "done")
-                   .agg(F.sum("reward").alias("r_sum"), F.count(F.lit(1)).alias("n")))
-        tpath = _write_once(grouped, f"{run_dir}/transitions")
-    # Partitioned by state once and kept on executors: each round joins it with
-    # the broadcast per-state values and aggregates per (state, action) inside
-    # that partitioning, so the transitions are never shuffled again.  Lost
-    # partitions are re-read from the stored table.
-    trans = spark.read.parquet(tpath).repartition("state").persist(StorageLevel.MEMORY_AND_DISK)
-    n_states = trans.select("state").distinct().count()
-    width = len(trans.select("state").first()[0]) if n_states else 0
-    small_values = n_states * (8 * width + 64) <= BROADCAST_LIMIT_BYTES
-
-    start, qpath = 0, None
+    spath = finished(spark, f"{run_dir}/states") or _write_once(
+        transitions.select("state").distinct().withColumn("s", F.monotonically_increasing_id()), f"{run_dir}/states")
+    states = spark.read.parquet(spath)
+    # Tables that hold state numbers are kept apart by the numbering they use.
+    numbering = posixpath.basename(spath.rstrip("/"))
+    tpath = finished(spark, f"{run_dir}/transitions/{numbering}") or _write_once(
+        number_states(transitions, states), f"{run_dir}/transitions/{numbering}")
+    # Partitioned by state once and kept on executors for all rounds.  Lost
+    # partitions are read again from the stored table.
+    moves = spark.read.parquet(tpath).repartition("s").persist(StorageLevel.MEMORY_AND_DISK)
+
+    start, q = 0, moves.groupBy("s", "action").agg(F.lit(0.0).alias("q"), F.sum("n").alias("n"))
     for k in range(rounds, 0, -1):
-        qpath = finished(spark, f"{run_dir}/round={k}")
+        qpath = finished(spark, f"{run_dir}/round={k}/{numbering}")
         if qpath:
-            start = k
+            start, q = k, spark.read.parquet(qpath)
             break
-    if start == 0:
-        q = (trans.groupBy("state", "action").agg(F.sum("n").alias("n"))
-             .withColumn("q", F.lit(0.0)).select("state", "action", "q", "n"))
-    else:
-        q = spark.read.parquet(qpath)
 
     for k in range(start, rounds):
-        values = q.groupBy("state").agg(F.max("q").alias("v")).withColumnRenamed("state", "next_state")
-        values = F.broadcast(values) if small_values else values
-        future = F.when(F.col("done"), F.lit(0.0)).otherwise(F.lit(gamma) * F.coalesce(F.col("v"), F.lit(0.0)))
-        new_q = (trans.join(values, "next_state", "left")
-                 .groupBy("state", "action")
-                 .agg(((F.sum("r_sum") + F.sum(future * F.col("n"))) / F.sum("n")).alias("q"),
-                      F.sum("n").alias("n")))
-        path = _write_once(new_q, f"{run_dir}/round={k + 1}")
-        new_q = spark.read.parquet(path)
-        per_state = (new_q.alias("a").join(q.alias("b"), ["state", "action"])
-                     .groupBy("state")
+        new_q = spark.read.parquet(_write_once(next_round(moves, q, gamma), f"{run_dir}/round={k + 1}/{numbering}"))
+        per_state = (new_q.alias("a").join(q.alias("b"), ["s", "action"])
+                     .groupBy("s")
                      .agg(F.max("a.q").alias("_m"), F.sum((F.col("a.q") - F.col("b.q")) ** 2).alias("_sq"),
                           F.count(F.lit(1)).alias("_n")))
-        summary = per_state.agg(F.sum("_sq") / F.sum("_n"), F.avg("_m")).first()
-        change, max_q = summary[0], summary[1]
+        change, max_q = per_state.agg(F.sum("_sq") / F.sum("_n"), F.avg("_m")).first()
         metrics = spark.createDataFrame([(k + 1, change, max_q)],
                                         "round int, mean_sq_change double, mean_max_q double")
         _write_once(metrics, f"{run_dir}/metrics/round={k + 1}")
         q = new_q
-    trans.unpersist()
-    return q.select("state", "action", "q", "n")
+    moves.unpersist()
+    return q.join(states, "s").select("state", "action", "q", "n")

@@ -71,6 +71,8 @@ def test_fitted_q_chain_and_resume(spark):
     assert again == q
     metrics = spark.read.parquet(f"{run}/metrics/*/*").orderBy("round").collect()
     assert [m["round"] for m in metrics] == [1, 2, 3]
+    moves = spark.read.parquet(f"{run}/transitions/*/*")
+    assert dict(moves.dtypes) == {"s": "bigint", "action": "int", "next_s": "bigint", "done": "boolean", "r_sum": "double", "n": "bigint"}
 
 
 def test_fitted_q_matches_brute_force(spark, sf001):
