@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from quarry.functions.html import span_text, span_texts, split_elements
+from quarry.functions.html import span_texts, split_elements
 from quarry.operators.nearest import nearest_places
 from quarry.session import job_dir
 
 CARD_CLASS = "zsg-photo-card-content zsg-aspect-ratio-content"
+FIELD_CLASSES = ("zsg-photo-card-price", "zsg-photo-card-info", "zsg-photo-card-address")
 FACT_CLASS = "ds-body ds-home-fact-value"
 UNDISCLOSED = "(undisclosed Address), Chicago, IL"
 LISTING_FIELDS = ["Address", "Building", "Price", "Beds", "Bathrooms", "Sqrft", "href"]
@@ -72,8 +73,7 @@ def extract_listings(cards: DataFrame) -> DataFrame:
     """Typed fields of every non-distressed card; the link is made absolute with the page's host."""
     card = F.col("card_html")
     status = status_text(card)
-    price_text = span_text(card, "zsg-photo-card-price")
-    info = span_text(card, "zsg-photo-card-info")
+    price_text, info, address = (F.get(F.col("_texts")[k], F.lit(0)) for k in range(len(FIELD_CLASSES)))
     distressed = card.contains("Foreclosure") | card.contains("Foreclosed") | card.contains("foreclosure") \
         | F.coalesce(status == "Auction", F.lit(False))
     beds = F.regexp_extract(info, r"(\d+) bd", 1)
@@ -82,9 +82,9 @@ def extract_listings(cards: DataFrame) -> DataFrame:
     link = F.regexp_extract(card, r"href=[\"'](/homedetails[^\"']*)[\"']", 1)
     building = (F.when(F.coalesce(status, F.lit("")).contains("House"), "House")
                 .when(F.coalesce(status, F.lit("")).contains("Condo"), "Condo").otherwise("NA"))
-    return (cards.filter(~distressed & price_text.isNotNull())
+    return (cards.filter(~distressed).withColumn("_texts", span_texts(card, *FIELD_CLASSES)).filter(price_text.isNotNull())
             .select("url", "fetched_at", "pos",
-                    span_text(card, "zsg-photo-card-address").alias("Address"),
+                    address.alias("Address"),
                     building.alias("Building"),
                     parse_price(price_text).alias("Price"),
                     F.when(info.isNotNull(), F.when(beds != "", beds).otherwise("Studio")).alias("Beds"),
@@ -124,8 +124,9 @@ def filter_listings(listings: DataFrame) -> DataFrame:
 def hoa_fees(pages: DataFrame) -> DataFrame:
     """Monthly fee of each detail page's latest fetch: the first fact span mentioning '/month'."""
     latest = (detail_pages(pages).groupBy("url")
-              .agg(F.max_by("html", "fetched_at").alias("html")))
-    monthly = F.filter(span_texts(F.col("html"), FACT_CLASS), lambda t: t.contains("/month"))
+              .agg(F.max_by("html", "fetched_at").alias("html"))
+              .select("url", span_texts(F.col("html"), FACT_CLASS)[0].alias("facts")))
+    monthly = F.filter(F.col("facts"), lambda t: t.contains("/month"))
     amount = F.regexp_replace(F.regexp_extract(F.element_at(monthly, 1), r"\$([\d,]+)", 1), ",", "")
     fee = F.when(F.size(monthly) > 0, amount.try_cast("int"))
     return latest.select("url", F.coalesce(fee, F.lit(0)).alias("hoa"))

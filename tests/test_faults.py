@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.geo import to_utm
 from quarry.functions.html import element_texts, split_elements
+from quarry.operators.listings import extract_listings
 from quarry.operators.text import parse_word_vectors
 from quarry.plans import history, streams
 from quarry.sources.storage import content_version, latest_finished
@@ -32,7 +33,25 @@ def test_only_line_feeds_count_as_lines():
 
 def test_texts_of_elements_are_whole():
     page = "<span class='a'>12 O&#39;Hare &amp; <b>Main</b> St</span><span class='a'><b>$250</b>/month</span>"
-    assert element_texts(page, "span", "a") == ["12 O'Hare & Main St", "$250/month"]
+    assert element_texts(page, "span", "a") == [["12 O'Hare & Main St", "$250/month"]]
+
+
+def test_texts_leave_out_comments_and_attributes_with_brackets():
+    page = ("<div><span class='a'><i title='x>y'>12 Main St</i><!-- a > b --></span><span class='b'>1 bd <span class='a'>in</span>"
+            "<br>2 ba</span><span class='b'>open")
+    assert element_texts(page, "span", "a", "b", "c") == [["12 Main St", "in"], ["1 bd in2 ba", "open"], []]
+    assert element_texts(None, "span", "a") == [[]]
+
+
+def test_a_card_is_read_once(spark):
+    card = ("<div><span class='zsg-photo-card-price'><b title='a>b'>$250K</b></span><span class='zsg-photo-card-info'>2 bd 1.5 ba 1,200 sqft</span>"
+            "<span class='zsg-photo-card-address'><!-- > -->12 Main St</span></div>")
+    cards = spark.createDataFrame([("https://a.example/p", "t", 0, card), ("https://a.example/p", "t", 1, "<div></div>")],
+                                  "url string, fetched_at string, pos int, card_html string")
+    listings = extract_listings(cards)
+    assert [tuple(r[3:9]) for r in listings.collect()] == [("12 Main St", "NA", 250000, "2", 1.5, 1200)]
+    plan = listings._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
 
 
 def test_word_vectors_take_only_decimal_numbers(spark):
