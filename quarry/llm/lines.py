@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.sieve import with_possible
 from quarry.llm.words import SPACE, blocks, hash_words, prefix_hashes, run_hashes, text_buffer, with_columns
 from quarry.session import job_dir
 from quarry.sources.tables import table_path
@@ -121,8 +122,10 @@ def repeated_runs(texts: DataFrame, least_words: int) -> DataFrame:
     # Whatever a later stretch holds is also in the first one like it, so only the others are compared window by window.
     rest = stretches.where("NOT later")
     several = rest.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor").checkpoint()
-    wanted = (rest.join(several, "anchor", "left_semi").groupBy("doc")
-              .agg(F.collect_set(F.struct("place", "windows", "anchor")).alias("wanted")))
+    wanted = _stored(rest.join(several, "anchor", "left_semi").groupBy("doc")
+                     .agg(F.collect_set(F.struct("place", "windows", "anchor")).alias("wanted")), f"{folder}/wanted")
+    key = [F.col("doc.id"), F.col("doc.mark")]
+    texts = with_possible(texts, key, wanted, key).where("possible")
     windows = _stored(read_windows(texts.join(wanted.hint("shuffle_hash"), "doc"), least_words), f"{folder}/windows")
     windows, again = _with_first(windows, ["anchor", "window"], least_words)
     return (stretches.where("later").select("doc", "place", (F.col("windows") - 1 + least_words).alias("words"))
@@ -172,9 +175,11 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     runs = repeated_runs(texts, least_words).distinct()
     gone = runs.groupBy("doc").agg(F.collect_list(F.struct("place", "words")).alias("gone")).select(
         F.col("doc.id").alias("gone_id"), F.col("doc.mark").alias("gone_mark"), "gone")
+    gone = _stored(gone, f"{job_dir(docs.sparkSession, 'lines')}/gone")
     kept = docs.drop(text_col)
     rows = docs.select(F.struct(*kept.columns).alias("row"), F.col(text_col).alias("text"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"))
-    joined = rows.join(gone.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("mark") == F.col("gone_mark")), "left")
+    rows = with_possible(rows, [F.col("id"), F.col("mark")], gone, [F.col("gone_id"), F.col("gone_mark")])
+    joined = rows.where("possible").join(gone.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("mark") == F.col("gone_mark")), "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,6 +191,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     cut = joined.select("row", "text", "gone")
     done = cut.mapInArrow(run, with_columns(cut.select("row", "text").schema, "lines_removed int, whole string"))
+    done = done.unionByName(rows.where("NOT possible").select(
+        "row", "text", F.lit(0).alias("lines_removed"), F.lit(None).cast("string").alias("whole")))
     more = [F.col("whole").alias(whole_col)] if whole_col else []
     return done.select(*(F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns), "lines_removed", *more)
 
