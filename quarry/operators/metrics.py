@@ -10,9 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import share_pct
-from quarry.operators.ordering import bucket_offsets
-
-SCORE_BUCKETS = 1024
+from quarry.operators.ordering import bucket_offsets, ordered_parts
 
 
 def valid_score(col: str = "score") -> Column:
@@ -29,27 +27,25 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.when(den == 0, F.lit(0.0)).otherwise(num.cast("double") / den)
 
 
-def roc_points(scored: DataFrame, by: str, label: str = "label", score: str = "score",
-               buckets: int = SCORE_BUCKETS) -> DataFrame:
+def roc_points(scored: DataFrame, by: str, label: str = "label", score: str = "score") -> DataFrame:
     """Per group and distinct score: positives and negatives at that score and at or above it.
 
-    The running totals over descending scores are computed per score-range
-    bucket (an ordinary partitioned window) plus the bucket's offset taken
-    from a small table of bucket totals, so a group with very many distinct
-    scores is still spread over many tasks.
+    The running totals over descending scores are computed within ranges of
+    about equally many distinct scores, plus each range's offset from a small
+    table of range totals.  So one group with very many scores is spread over
+    many tasks, also if its scores lie close together.
     Columns: by, score, pos, neg, tp, fp.
     """
     per_score = (scored.groupBy(by, score)
                  .agg(F.count_if(F.col(label) == 1).alias("pos"),
-                      F.count_if(F.col(label) == 0).alias("neg"))
-                 .withColumn("_b", F.least(F.lit(buckets - 1), F.greatest(F.lit(0), F.floor(
-                     (F.lit(1.0) - F.col(score)) * F.lit(buckets)).cast("int")))))
-    totals = per_score.groupBy(by, "_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
-    offsets = bucket_offsets(totals, [by], "_b", "_bp", "_op")
-    offsets = bucket_offsets(offsets, [by], "_b", "_bn", "_on").select(by, "_b", "_op", "_on")
-    w = (Window.partitionBy(by, "_b").orderBy(F.col(score).desc())
+                      F.count_if(F.col(label) == 0).alias("neg")))
+    per_score = ordered_parts(per_score, [F.col(by), F.col(score).desc()])
+    totals = per_score.groupBy(by, "_pid").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
+    offsets = bucket_offsets(totals, [by], "_pid", "_bp", "_op")
+    offsets = bucket_offsets(offsets, [by], "_pid", "_bn", "_on").select(by, "_pid", "_op", "_on")
+    w = (Window.partitionBy(by, "_pid").orderBy(F.col(score).desc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (per_score.join(offsets, [by, "_b"])
+    return (per_score.join(offsets, [by, "_pid"])
             .select(by, score, "pos", "neg",
                     (F.col("_op") + F.sum("pos").over(w)).alias("tp"),
                     (F.col("_on") + F.sum("neg").over(w)).alias("fp")))

@@ -57,6 +57,17 @@ def rank_by_uniform_key(df: DataFrame, key: Column, tiebreak: list[str], n_bucke
     return ranked, total
 
 
+def ordered_parts(df: DataFrame, order: list[str | Column], num_partitions: int | None = None) -> DataFrame:
+    """Adds ``_pid``: the number of a range of the total order ``order``; ranges hold about equally many rows.
+
+    The result is checkpointed to the shared folder, so that rows keep their range even if executors are lost.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    job_dir(df.sparkSession, "ranking")  # ensures the checkpoint folder is configured
+    return (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+            .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+
+
 def global_row_number(df: DataFrame, order_cols: list[str], rank_col: str = "seq",
                       num_partitions: int | None = None) -> DataFrame:
     """0-based position of every row in the total order ``order_cols``.

@@ -18,7 +18,7 @@ from pyspark.sql.functions import pandas_udf
 from quarry.functions.text import pad_left
 from quarry.operators.nearest import top_matches
 from quarry.operators.ordering import global_row_number
-from quarry.session import BROADCAST_LIMIT_BYTES
+from quarry.session import BROADCAST_LIMIT_BYTES, job_dir
 
 
 
@@ -43,15 +43,20 @@ def fit_vocabulary(tokens: DataFrame, order_cols: list[str], col: str = "tokens"
     """Word ids from 1 by descending count; ties go to the earlier first occurrence.
 
     First occurrence is the smallest (order_cols..., token position).  Only
-    ids below ``num_words`` are kept.  Counting is a grouped aggregate with
-    map-side combining, so very frequent words cost nothing extra; the top-k
-    keeps at most ``num_words - 1`` rows, and the final numbering runs over
-    that bounded result.
+    ids below ``num_words`` are kept.  Words are counted first, and the counts
+    stored.  First occurrences are then looked up only for words that share
+    their count with another one and can still get an id; very frequent words
+    seldom do.  The final numbering runs over at most ``num_words - 1`` rows.
     """
-    exploded = tokens.select(*order_cols, F.posexplode(col).alias("_pos", "word"))
-    first = F.struct(*[F.col(c) for c in order_cols], F.col("_pos"))
-    counts = exploded.groupBy("word").agg(F.count(F.lit(1)).alias("count"), F.min(first).alias("_first"))
-    top = counts.orderBy(F.col("count").desc(), F.col("_first").asc()).limit(num_words - 1)
+    job_dir(tokens.sparkSession, "vocabulary")  # ensures the checkpoint folder is configured
+    counts = tokens.select(F.explode(col).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("count")).checkpoint()
+    least = counts.orderBy(F.col("count").desc()).limit(num_words - 1).agg(F.min("count")).first()[0] or 0
+    able = counts.where(F.col("count") >= least)
+    shared = able.groupBy("count").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("count")
+    tied = able.join(shared, "count", "left_semi").select("word")
+    places = tokens.select(*order_cols, F.posexplode(col).alias("_pos", "word")).join(tied, "word", "left_semi")
+    first = places.groupBy("word").agg(F.min(F.struct(*order_cols, "_pos")).alias("_first"))
+    top = able.join(first, "word", "left").orderBy(F.col("count").desc(), F.col("_first").asc()).limit(num_words - 1)
     w = Window.orderBy(F.col("count").desc(), F.col("_first").asc())
     return top.select("word", F.row_number().over(w).cast("int").alias("id"), "count")
 
@@ -163,7 +168,7 @@ def embed_positions(seqs: DataFrame, matrix: DataFrame, key: str) -> DataFrame:
 
 
 def document_vectors(tokens: DataFrame, vectors: DataFrame, key: str, col: str = "filtered",
-                     dim: int = 300) -> DataFrame:
+                     dim: int = 300, keep: tuple[str, ...] = ()) -> DataFrame:
     """Sum of the known word vectors of each row divided by its number of tokens.
 
     Unknown tokens count in the divisor; rows with no known token get zeros.
@@ -172,16 +177,16 @@ def document_vectors(tokens: DataFrame, vectors: DataFrame, key: str, col: str =
     lists is summed with NumPy, so no token row is ever shuffled.  A larger
     table falls back to exploding the tokens, joining the vectors and summing
     them per row with Spark ML's ``Summarizer``.
-    Columns: key, vector (array<double>), n_tokens, n_known.
+    Columns: key, those in ``keep``, vector (array<double>), n_tokens, n_known.
     """
     n_vectors = vectors.count()
-    if n_vectors * (dim * 4 + 64) <= BROADCAST_LIMIT_BYTES:
-        return _document_vectors_broadcast(tokens, vectors, key, col, dim)
-    return _document_vectors_join(tokens, vectors, key, col, dim)
+    if n_vectors * (dim * 8 + 64) <= BROADCAST_LIMIT_BYTES:
+        return _document_vectors_broadcast(tokens, vectors, key, col, dim, keep)
+    return _document_vectors_join(tokens, vectors, key, col, dim, keep)
 
 
 def _document_vectors_broadcast(tokens: DataFrame, vectors: DataFrame, key: str, col: str,
-                                dim: int) -> DataFrame:
+                                dim: int, keep: tuple[str, ...] = ()) -> DataFrame:
     arrow = vectors.select("word", "vector").toArrow()
     words = arrow.column("word").to_pylist()
     flat = arrow.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False)
@@ -201,20 +206,20 @@ def _document_vectors_broadcast(tokens: DataFrame, vectors: DataFrame, key: str,
             out_vec.append(mat[hits].sum(axis=0) / n if hits else np.zeros(dim))
         return pd.DataFrame({"vector": out_vec, "n_known": out_known})
 
-    return (tokens.select(key, F.size(col).cast("int").alias("n_tokens"), embed(F.col(col)).alias("_e"))
-            .select(key, "_e.vector", "n_tokens", "_e.n_known"))
+    return (tokens.select(key, *keep, F.size(col).cast("int").alias("n_tokens"), embed(F.col(col)).alias("_e"))
+            .select(key, *keep, "_e.vector", "n_tokens", "_e.n_known"))
 
 
-def _document_vectors_join(tokens: DataFrame, vectors: DataFrame, key: str, col: str, dim: int) -> DataFrame:
-    base = tokens.select(key, F.size(col).cast("int").alias("n_tokens"), col)
+def _document_vectors_join(tokens: DataFrame, vectors: DataFrame, key: str, col: str, dim: int,
+                           keep: tuple[str, ...] = ()) -> DataFrame:
     vec = vectors.select("word", array_to_vector("vector").alias("_v"))
-    known = base.select(key, F.explode(col).alias("word")).join(vec, "word")
+    known = tokens.select(key, F.explode(col).alias("word")).join(vec, "word")
     sums = known.groupBy(key).agg(Summarizer.sum(F.col("_v")).alias("_sum"),
                                   F.count(F.lit(1)).cast("int").alias("n_known"))
     zeros = F.array_repeat(F.lit(0.0), dim)
-    out = base.drop(col).join(sums, key, "left")
+    out = tokens.select(key, *keep, F.size(col).cast("int").alias("n_tokens")).join(sums, key, "left")
     mean = F.transform(vector_to_array("_sum"), lambda x: x / F.col("n_tokens"))
-    return out.select(key, F.when(F.col("_sum").isNull(), zeros).otherwise(mean).alias("vector"),
+    return out.select(key, *keep, F.when(F.col("_sum").isNull(), zeros).otherwise(mean).alias("vector"),
                       "n_tokens", F.coalesce("n_known", F.lit(0)).cast("int").alias("n_known"))
 
 

@@ -7,7 +7,7 @@ small; episodes are spread over tasks by the hash of their id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import grid
@@ -155,12 +155,10 @@ def epsilon_schedule(seqs: DataFrame, hi: float = 1.0, lo: float = 0.05, decay:
     return seqs.select("episode_id", "t", F.col("seq").alias("step"), eps.alias("epsilon"))
 
 
-def sample_minibatch(window_rows: DataFrame, transitions: DataFrame, n: int = 32, seed: int = 42) -> DataFrame:
-    """The n window rows with the smallest keyed hash (ties by key): a repeatable uniform sample."""
+def sample_keys(window_rows: DataFrame, n: int = 32, seed: int = 42) -> DataFrame:
+    """Keys of the n window rows with the smallest keyed hash (ties by key): a repeatable uniform sample."""
     h = keyed_hash(seed, F.col("episode_id"), F.col("t"))
-    picked = window_rows.select("episode_id", "t", h.alias("_h")).orderBy("_h", "episode_id", "t").limit(n)
-    return (transitions.join(picked, ["episode_id", "t"])
-            .select("episode_id", "t", "state", "action", "reward", "next_state", "done"))
+    return window_rows.select("episode_id", "t", h.alias("_h")).orderBy("_h", "episode_id", "t").limit(n).drop("_h")
 
 
 def epsilon_greedy(logs: DataFrame, epsilon: float = 0.1, seed: int = 42) -> DataFrame:
@@ -206,9 +204,10 @@ def double_q_targets(transitions: DataFrame, gamma: float = 0.95) -> DataFrame:
 
 def policy_score_gap(summary: DataFrame, baseline: str = "random") -> DataFrame:
     """Each policy's mean and median score minus those of the baseline policy."""
-    base = summary.filter(F.col("policy") == baseline).select("mean_score", "median_score").first()
-    mean0 = F.lit(base["mean_score"] if base else None).cast("double")
-    median0 = F.lit(base["median_score"] if base else None).cast("double")
-    return summary.select("policy", "n_episodes", (F.col("mean_score") - mean0).alias("mean_gap"),
-                          (F.col("median_score") - median0).alias("median_gap"))
+    every = Window.partitionBy(F.lit(0))  # one row for each policy
+
+    def gap(score: str) -> Column:
+        return F.col(score) - F.max(F.when(F.col("policy") == baseline, F.col(score))).over(every).cast("double")
+
+    return summary.select("policy", "n_episodes", gap("mean_score").alias("mean_gap"), gap("median_score").alias("median_gap"))
 

@@ -130,10 +130,15 @@ def epsilon_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_minibatch(spark: SparkSession, data_dir: str, n: int = 32) -> DataFrame:
-    """A repeatable uniform sample of exactly n transitions from the replay window."""
-    trans = transitions_table(spark, data_dir)
-    window = tr.replay_window(tr.replay_sequence(trans))
-    return tr.sample_minibatch(window, trans, n, 42)
+    """A repeatable uniform sample of exactly n transitions from the replay window.
+
+    The keys are drawn first; states are then built only for the episodes they come from.
+    """
+    picked = tr.sample_keys(tr.replay_window(tr.replay_sequence(transitions_table(spark, data_dir))), n, 42)
+    steps = read_table(spark, data_dir, "observations").join(F.broadcast(picked.select("episode_id")), "episode_id", "left_semi")
+    transitions = tr.build_transitions(tr.score_steps(tr.clean_logs(steps)))
+    return (transitions.join(F.broadcast(picked), ["episode_id", "t"])
+            .select("episode_id", "t", "state", "action", "reward", "next_state", "done"))
 
 
 def double_q_targets(spark: SparkSession, data_dir: str) -> DataFrame:

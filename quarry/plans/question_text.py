@@ -60,6 +60,13 @@ def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.latest_word_vectors(parsed_word_vectors(spark, data_dir))
 
 
+def stored_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``word_vectors``, parsed once and read back, for jobs that need them more than once."""
+    path = job_dir(spark, "parsed_vectors")
+    word_vectors(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def load_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse pretrained vector lines; rejected lines are written with their line_no.
 
@@ -78,7 +85,7 @@ def embedding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One 300-value row per word id: pretrained where available, else seeded normal draws."""
-    vectors = word_vectors(spark, data_dir)
+    vectors = stored_word_vectors(spark, data_dir)
     return tx.embedding_matrix(fit_vocabulary(spark, data_dir), vectors, tx.embedding_stats(vectors),
                                NUM_WORDS, EMBED_SEED)
 

@@ -25,7 +25,7 @@ from quarry.operators import text as tx
 from quarry.operators.epochs import fit_by_epoch
 from quarry.operators.splits import exact_split, random_split
 from quarry.plans.question_text import (EMBED_SEED, MAXLEN, NUM_WORDS, embedding_matrix, encode_sequences,
-                                       tokenize_questions, word_vectors)
+                                       stored_word_vectors, tokenize_questions)
 from quarry.plans.reviews import restaurant_review_rows
 from quarry.session import job_dir
 from quarry.sources.storage import latest_finished
@@ -102,10 +102,10 @@ def _toxicity_inputs(questions: DataFrame, vocab: DataFrame, matrix: DataFrame)
     seqs = tx.encode_sequences(tokens, vocab, "qid", "tokens", MAXLEN)
     known = seqs.select("qid", "ids", F.transform(F.filter("ids", lambda i: i > 0), lambda i: i.cast("string"))
                         .alias("known"))
-    emb = tx.document_vectors(known.select("qid", "known"),
+    emb = tx.document_vectors(known,
                               matrix.select(F.col("id").cast("string").alias("word"), "vector"),
-                              "qid", "known", 300)
-    return known.join(emb.select("qid", array_to_vector("vector").alias("emb")), "qid")
+                              "qid", "known", 300, keep=("ids", "known"))
+    return emb.select("qid", "ids", "known", array_to_vector("vector").alias("emb"))
 
 
 def _toxicity_pipeline() -> Pipeline:
@@ -130,7 +130,7 @@ def _prepared_questions(spark: SparkSession, data_dir: str, model_dir: str, val:
         read_table(spark, data_dir, "questions").join(train_q.select("qid"), "qid")), ["qid"], "tokens", NUM_WORDS)
     vocab.write.parquet(f"{model_dir}/vocabulary")
     vocab = spark.read.parquet(f"{model_dir}/vocabulary")
-    vectors = word_vectors(spark, data_dir)
+    vectors = stored_word_vectors(spark, data_dir)
     matrix = tx.embedding_matrix(vocab, vectors, tx.embedding_stats(vectors), NUM_WORDS, EMBED_SEED)
     matrix.write.parquet(f"{model_dir}/matrix")
     matrix = spark.read.parquet(f"{model_dir}/matrix")
