@@ -49,10 +49,15 @@ def word2vec(min_count: int = W2V_MIN_COUNT, partitions: int = 4) -> Word2Vec:
                     outputCol="wordVectors", numPartitions=partitions, maxIter=1)
 
 
+def word2vec_tasks(reviews: DataFrame) -> int:
+    """One training task for every 100,000 reviews, and at least four."""
+    return max(4, -(-reviews.count() // 100_000))
+
+
 def fit_word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
     """20-dimensional skip-gram vectors of tokens seen at least 10 times in training reviews."""
     train = _filtered(_training_reviews(spark, data_dir).filter(F.col("split") == "train"))
-    model = word2vec().fit(train.select("filtered"))
+    model = word2vec(partitions=word2vec_tasks(train)).fit(train.select("filtered"))
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
@@ -83,7 +88,7 @@ def star_rating_job(spark: SparkSession, data_dir: str) -> DataFrame:
             .dropDuplicates(["review_id"]))
     data = _filtered(rows).select("review_id", "filtered", "label", "split")
     train = data.filter(F.col("split") == "train").cache()
-    model = Pipeline(stages=[word2vec(), rating_model()]).fit(train)
+    model = Pipeline(stages=[word2vec(partitions=word2vec_tasks(train)), rating_model()]).fit(train)
     model.save(f"{out}/model")
     scored = model.transform(data.filter(F.col("split") == "test")).select("review_id", "label", "prediction")
     scored.write.parquet(f"{out}/test_predictions")

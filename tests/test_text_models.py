@@ -84,3 +84,12 @@ def test_word_vectors_separate_sentiment(spark):
     within = mean([(a, b) for g in (low, high) for i, a in enumerate(g) for b in g[i + 1:]])
     across = mean([(a, b) for a in low for b in high])
     assert within > across
+
+
+def test_word_vectors_hold_up_with_more_training_tasks(spark):
+    rows = tm._training_reviews(spark, f"{data_root()}/sf0.1").filter("review_text IS NOT NULL AND review_stars IS NOT NULL")
+    data = tm._filtered(rows).select("filtered", "label", "split").cache()
+    train, test = data.filter("split = 'train'"), data.filter("split = 'test'")
+    assert tm.word2vec_tasks(train) == 4
+    scored = tm.Pipeline(stages=[tm.word2vec(partitions=16), tm.rating_model()]).fit(train).transform(test)
+    assert scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0] > 0.8
