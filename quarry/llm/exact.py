@@ -1,7 +1,7 @@
 """Exact duplicates by naming blocks.
 
 Every text is cut into blocks of fixed size.  Blocks that occur more than once
-are sorted, and their place in that order is their name; a text with any other
+are sorted within partitions, and their place there is their name; a text with any other
 block has no copy.  Names of neighbouring blocks are then paired and named in
 the same way until each text has one name.  Names stand for contents, never for
 hashes of them, so two texts share a name only if they are equal.
@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.ordering import global_row_number
 from quarry.sources.tables import table_path
 
 BLOCK_BYTES = 4096
@@ -25,12 +24,14 @@ def one_blank(text: Column) -> Column:
 
 
 def name_repeated(parts: DataFrame, keys: list[str]) -> DataFrame:
-    """Adds ``name``: the place of the row's ``keys`` among all that occur more than once, or null.
+    """Adds ``name``: a number for the row's ``keys`` if they occur more than once, or else null.
 
     Equal keys are counted before they are moved, so a key that many rows share is one row here.
+    Each partition sorts its own keys; a name is made of the partition and the place in it.
     """
     repeated = parts.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return parts.join(global_row_number(repeated, keys, "name"), keys, "left")
+    names = repeated.sortWithinPartitions(*keys).withColumn("name", F.monotonically_increasing_id()).checkpoint()
+    return parts.join(names, keys, "left")
 
 
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
