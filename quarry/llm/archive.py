@@ -14,13 +14,14 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.session import job_dir
 
 RANGE_BYTES = 1 << 16
 FAN_OUT = 16
+PIECE_BYTES = 1 << 14
 _END = b"\r\n\r\n"
 _LENGTH = re.compile(rb"\r\nContent-Length: *(\d+)", re.I)
 _FIELD = {name: re.compile(rb"\r\n" + name.encode() + rb": *([^\r\n]*)", re.I) for name in ("WARC-Record-ID", "WARC-Target-URI")}
@@ -46,17 +47,16 @@ def write_archive(pages: DataFrame, path: str, date: str, url_col: str = "url",
 
 def _unzipped(data: bytes) -> bytes:
     """The content of a gzipped file, as far as it can be read; other files as they are."""
-    out = []
-    while data.startswith(b"\x1f\x8b"):
+    out, at = [], 0
+    while data.startswith(b"\x1f\x8b", at):  # a file may hold one member for each record
         member = zlib.decompressobj(31)
         try:
-            for at in range(0, len(data), 1 << 16):
-                out.append(member.decompress(data[at:at + (1 << 16)]))
-                if member.eof:
-                    break
+            while at < len(data) and not member.eof:
+                out.append(member.decompress(data[at:at + PIECE_BYTES]))
+                at += PIECE_BYTES
         except zlib.error:
             break
-        data = member.unused_data + data[at + (1 << 16):] if member.eof else b""
+        at = min(at, len(data)) - len(member.unused_data)
     return b"".join(out) or data
 
 
@@ -127,12 +127,34 @@ def _differing(left: DataFrame, right: DataFrame, keys: list[str], value: str) -
     return both.where(~F.col("ours").eqNullSafe(F.col("theirs")))
 
 
+def _changes(left: DataFrame, right: DataFrame) -> DataFrame:
+    """What is left of two lists of records without those that both have, wherever in the file they stand."""
+    def repeat(*keys: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*keys, "side").orderBy("offset"))
+
+    def sides(*keys: str) -> Column:
+        return F.count(F.lit(1)).over(Window.partitionBy(*keys))
+
+    both = left.withColumn("side", F.lit("ours")).unionByName(right.withColumn("side", F.lit("theirs")))
+    same = ["file", "record_id", "digest"]
+    rest = both.withColumn("nth", repeat(*same)).withColumn("sides", sides(*same, "nth")).where("sides = 1")
+    rest = (rest.withColumn("nth", repeat("file", "record_id"))
+            .withColumn("named", F.col("record_id").isNotNull() & (sides("file", "record_id", "nth") == 2)))
+    # A changed record is known by its id, or else by its place.
+    pair = F.when(F.col("named"), F.struct("record_id", "nth", F.lit(None).cast("long").alias("offset"))).otherwise(
+        F.struct(F.lit(None).cast("string").alias("record_id"), F.lit(None).cast("int").alias("nth"), "offset"))
+    return rest.groupBy("file", pair.alias("pair")).agg(
+        *(F.max(F.when(F.col("side") == side, F.struct("offset", "record_id", "uri"))).alias(side) for side in ("ours", "theirs")))
+
+
 def compare_replicas(left: DataFrame, right: DataFrame) -> DataFrame:
     """Records that differ between two replicas, as read by ``read_records``.
 
     Returns ``file``, ``offset``, ``record_id`` and ``uri`` (as the left replica has
     them, or else the right one) and ``status``: ``changed``, ``missing`` (on the
-    right) or ``extra`` (only on the right).  Equal or empty replicas give no rows.
+    right) or ``extra`` (only on the right).  Equal or empty replicas give no rows, and
+    neither do intact records that only moved.  Of records repeated within a file,
+    each is paired with one.  Records without a readable id are known by their content and place.
     """
     job_dir(left.sparkSession, "archive")  # makes sure that there is a checkpoint folder
     leaves = [r.select("file", "offset", "record_id", "uri", F.sha2("record", 256).alias("digest")).checkpoint() for r in (left, right)]
@@ -149,8 +171,7 @@ def compare_replicas(left: DataFrame, right: DataFrame) -> DataFrame:
     ranges = found.select(F.col("above_file").alias("in_file"), F.col("above").alias("in_range"))
     inside = [x.join(ranges, (x["file"] == ranges["in_file"]) & (F.floor(x["offset"] / RANGE_BYTES) == ranges["in_range"]), "left_semi")
               for x in leaves]
-    sides = [x.select("file", "offset", F.struct("digest", "record_id", "uri").alias("value")) for x in inside]
-    return (_differing(*sides, ["file", "offset"], "value")
-            .select("file", "offset", F.coalesce("ours.record_id", "theirs.record_id").alias("record_id"),
+    return (_changes(*inside)
+            .select("file", F.coalesce("ours.offset", "theirs.offset").alias("offset"), F.coalesce("ours.record_id", "theirs.record_id").alias("record_id"),
                     F.coalesce("ours.uri", "theirs.uri").alias("uri"),
                     F.when(F.col("theirs").isNull(), "missing").when(F.col("ours").isNull(), "extra").otherwise("changed").alias("status")))
