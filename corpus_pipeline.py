@@ -27,8 +27,9 @@ def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
     return docs.join(gone.select("row_id").distinct().hint("shuffle_hash"), "row_id", "left_anti")
 
 
-def _whole_text() -> Column:
-    return F.coalesce("whole", "text").alias("text")
+def _texts() -> Column:
+    """One row per form of a document: its text and, if that was cut, the uncut text too."""
+    return F.explode(F.when(F.col("whole").isNull(), F.array("text")).otherwise(F.array("text", "whole"))).alias("text")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,8 +52,8 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def new_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cuts passages of 50 words or more that occurred before, and drops documents of which nothing is left.
 
-    ``whole`` keeps the uncut text of cut documents: what is left of a near-duplicate or
-    of a benchmark item can be too little to tell it by.
+    Later stages compare what is left.  ``whole`` keeps the uncut text of cut documents, which
+    they compare as well: what is left of a near-duplicate or of a benchmark item can be too little to tell it by.
     """
     docs = docs.drop("whole", "lines_removed")
     cut = drop_repeated_lines(docs, whole_col="whole")
@@ -61,8 +62,13 @@ def new_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one row of each group of near-duplicates: the first of those with the smallest id."""
-    keyed = docs.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id").alias("key"), _whole_text())
+    """Keeps one row of each group of near-duplicates: the first of those with the smallest id.
+
+    Documents that shared little are duplicates too if the same is left of them once
+    passages from elsewhere are cut.
+    """
+    keyed = docs.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id").alias("key"), _texts())
+    keyed = keyed.select(F.struct("key.*", F.xxhash64("text").alias("form")).alias("key"), "text")
     groups = near_duplicates(keyed, id_col="key", size=5, percent=80)
     return _without(docs, groups.where("component_id.row_id <> key.row_id").select("key.row_id"))
 
@@ -70,7 +76,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item of six words or more; shorter ones occur in clean documents by chance."""
     items = spark.read.parquet(table_path(data_dir, "benchmark")).where(F.regexp_count("text", F.lit(r"[0-9A-Za-z\P{ASCII}]+")) >= 6)
-    return _without(docs.drop("whole"), find_items(docs.select("row_id", _whole_text()), items, id_col="row_id"))
+    return _without(docs.drop("whole"), find_items(docs.select("row_id", _texts()), items, id_col="row_id"))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -19,6 +19,13 @@ def test_one_of_repeated_rows_and_rows_without_id_stays(spark, tmp_path):
     assert run(spark, tmp_path, [(i, t, "en") for i, t in rows], [(1, item)]) == [1, 5, 7, 7, 8, None]
 
 
+def test_later_stages_compare_what_is_left_of_cut_texts(spark, tmp_path):
+    one, two, own = prose(1, 300), prose(2, 300), prose(3, 40)
+    quotes = [" ".join(text.split()[100:200]) for text in (one, two)]
+    rows = [(1, one, "en"), (2, two, "en"), (3, f"{quotes[0]} {own}", "en"), (4, f"{quotes[1]} {own}", "en")]
+    assert run(spark, tmp_path, rows, [(1, prose(9, 30))]) == [1, 2, 3]
+
+
 def test_texts_stay_when_no_row_has_a_language(spark):
     docs = spark.createDataFrame([(1, prose(1, 40), None), (2, "日本語", None), (3, " 12 - 7", None), (4, "", None), (5, None, None)],
                                  "doc_id long, text string, lang string")
