@@ -2,10 +2,11 @@ import math
 import re
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from quarry.functions.geo import to_utm
-from quarry.functions.html import split_elements
+from quarry.functions.html import _elements, split_elements
 from quarry.operators import listings as ls
 from quarry.plans import listings as lp
 from tests.compare import assert_frames_match, duck, sql_rows
@@ -52,6 +53,13 @@ def _card(status="House for sale", price="$325,000", info="3 bds, 2.5 ba, 1,450
     return "".join(parts) + "</div>"
 
 
+def test_pages_are_split_a_few_at_a_time():
+    pages = [f'<div class="card">{n}</div><div>other</div>' for n in range(1000)]
+    parts = list(_elements.func(iter([(pa.array(pages), pa.array(["div"] * 1000), pa.array(["card"] * 1000))])))
+    assert max(len(part) for part in parts) <= 256
+    assert [card for part in parts for card in part.to_pylist()] == [[f'<div class="card">{n}</div>'] for n in range(1000)]
+
+
 def test_listing_fields(spark):
     cards = [_card(), _card(status="Foreclosure"), _card(status="Auction"), _card(price=None),
              _card(info="2 bds, 2 ba, 900 sqft (foreclosed in 2010)"), _card(price="$1.2M", status="Condo for sale"),
