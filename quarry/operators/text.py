@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-
+import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover, Tokenizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
+from quarry.functions.batches import few_at_once
 from quarry.functions.text import pad_left
 from quarry.operators.nearest import top_matches
 from quarry.operators.ordering import global_row_number
@@ -173,8 +174,8 @@ def document_vectors(tokens: DataFrame, vectors: DataFrame, key: str, col: str =
 
     Unknown tokens count in the divisor; rows with no known token get zeros.
     When the vector table fits the broadcast budget (its row count is checked
-    first) it is shipped to executors once and each Arrow batch of token
-    lists is summed with NumPy, so no token row is ever shuffled.  A larger
+    first) it is shipped to executors once and token lists are
+    summed with NumPy, so no token row is ever shuffled.  A larger
     table falls back to exploding the tokens, joining the vectors and summing
     them per row with Spark ML's ``Summarizer``.
     Columns: key, those in ``keep``, vector (array<double>), n_tokens, n_known.
@@ -190,21 +191,23 @@ def _document_vectors_broadcast(tokens: DataFrame, vectors: DataFrame, key: str,
     arrow = vectors.select("word", "vector").toArrow()
     words = arrow.column("word").to_pylist()
     flat = arrow.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    matrix = flat.astype(np.float64).reshape(len(words), dim) if words else np.zeros((0, dim))
+    matrix = flat.reshape(len(words), dim) if words else np.zeros((0, dim))
     shipped = tokens.sparkSession.sparkContext.broadcast(({w: i for i, w in enumerate(words)}, matrix))
     schema = T.StructType([T.StructField("vector", T.ArrayType(T.DoubleType())),
                            T.StructField("n_known", T.IntegerType())])
 
-    @pandas_udf(schema)
-    def embed(lists: pd.Series) -> pd.DataFrame:
+    @arrow_udf(schema)
+    def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         index, mat = shipped.value
-        out_vec, out_known = [], []
-        for toks in lists:
-            n = len(toks)
-            hits = [index[t] for t in toks if t in index]
-            out_known.append(len(hits))
-            out_vec.append(mat[hits].sum(axis=0) / n if hits else np.zeros(dim))
-        return pd.DataFrame({"vector": out_vec, "n_known": out_known})
+        for lists, in few_at_once(batches, 1024):
+            found, known = np.zeros((len(lists), dim)), np.zeros(len(lists), np.int32)
+            for row, toks in enumerate(lists.to_pylist()):
+                hits = [index[t] for t in toks if t in index]
+                known[row] = len(hits)
+                if hits:
+                    found[row] = mat[hits].astype(np.float64).sum(axis=0) / len(toks)
+            vector = pa.ListArray.from_arrays(pa.array(np.arange(len(lists) + 1) * dim, pa.int32()), found.reshape(-1))
+            yield pa.StructArray.from_arrays([vector, pa.array(known)], names=schema.names)
 
     return (tokens.select(key, *keep, F.size(col).cast("int").alias("n_tokens"), embed(F.col(col)).alias("_e"))
             .select(key, *keep, "_e.vector", "n_tokens", "_e.n_known"))

@@ -61,6 +61,17 @@ def test_document_vector_halves_known_word(spark):
     assert got == {"r1": ([1.0, 2.0], 1), "r2": ([0.0, 0.0], 0)}
 
 
+def test_word_vectors_are_sent_as_stored(spark, monkeypatch):
+    """Every Python worker holds a copy of the table, so it isn't sent in a wider type."""
+    sent, broadcast = [], type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, value: sent.append(value) or broadcast(self, value))
+    vectors = spark.createDataFrame([("a", [0.1, 2.0]), ("b", [3.0, 4.0])], "word string, vector array<float>")
+    rows = spark.createDataFrame([(k, ["a", "b", "c", "a"]) for k in range(3000)], "k int, filtered array<string>")
+    found = tx.document_vectors(rows, vectors, "k", dim=2).select("vector", "n_known").distinct().collect()
+    assert [matrix.itemsize for _, matrix in sent] == [4]
+    assert len(found) == 1 and found[0]["n_known"] == 3 and found[0]["vector"] == pytest.approx([0.8, 2.0], abs=1e-7)
+
+
 def test_embedding_matrix_uses_pretrained_and_draws(spark, sf001):
     m = qt.embedding_matrix(spark, sf001).collect()
     vectors = {r.word: r.vector for r in qt.word_vectors(spark, sf001).collect()}
