@@ -50,10 +50,15 @@ def number_states(transitions: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def next_round(moves: DataFrame, q: DataFrame, gamma: float) -> DataFrame:
-    """Q of each seen ``s`` and ``action`` after one more round."""
-    values = q.groupBy(F.col("s").alias("next_s")).agg(F.max("q").alias("v"))
+    """Q of each seen ``s`` and ``action`` after one more round.
+
+    The values are joined by a shuffle, so they don't pass through the driver in every round.
+    """
+    values = q.groupBy(F.col("s").alias("key")).agg(F.max("q").alias("v")).hint("shuffle_hash")
+    # Moves that lead nowhere get keys of their own, or one task would have them all.
+    key = F.coalesce("next_s", -1 - F.col("s"))
     future = F.when(F.col("done"), F.lit(0.0)).otherwise(F.lit(gamma) * F.coalesce(F.col("v"), F.lit(0.0)))
-    return (moves.join(values, "next_s", "left").groupBy("s", "action")
+    return (moves.join(values, key == F.col("key"), "left").groupBy("s", "action")
             .agg(((F.sum("r_sum") + F.sum(future * F.col("n"))) / F.sum("n")).alias("q"), F.sum("n").alias("n")))
 
 
@@ -84,7 +89,7 @@ def fitted_q(transitions: DataFrame, run_dir: str, gamma: float = 0.95, rounds:
 
     for k in range(start, rounds):
         new_q = spark.read.parquet(_write_once(next_round(moves, q, gamma), f"{run_dir}/round={k + 1}/{numbering}"))
-        per_state = (new_q.alias("a").join(q.alias("b"), ["s", "action"])
+        per_state = (new_q.alias("a").join(q.alias("b").hint("shuffle_hash"), ["s", "action"])
                      .groupBy("s")
                      .agg(F.max("a.q").alias("_m"), F.sum((F.col("a.q") - F.col("b.q")) ** 2).alias("_sq"),
                           F.count(F.lit(1)).alias("_n")))

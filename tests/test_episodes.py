@@ -6,7 +6,7 @@ import pytest
 
 from quarry.functions import grid
 from quarry.operators import trajectories as tr
-from quarry.operators.fitted_q import fitted_q
+from quarry.operators.fitted_q import fitted_q, next_round
 from quarry.plans import episodes as ep
 from tests.compare import assert_frames_match, duck, sql_rows
 from tests.conftest import data_root
@@ -75,6 +75,15 @@ def test_fitted_q_chain_and_resume(spark):
     assert dict(moves.dtypes) == {"s": "bigint", "action": "int", "next_s": "bigint", "done": "boolean", "r_sum": "double", "n": "bigint"}
 
 
+def test_fitted_q_rounds_send_no_values_to_the_driver(spark):
+    moves = spark.createDataFrame([(0, 1, 1, False, 1.0, 1), (1, 1, None, True, 10.0, 1), (1, 2, None, False, 4.0, 2)],
+                                  "s long, action int, next_s long, done boolean, r_sum double, n long")
+    q = spark.createDataFrame([(0, 1, 0.0), (1, 1, 10.0), (1, 2, 2.0)], "s long, action int, q double")
+    after = next_round(moves, q, 0.95)
+    assert sorted((r["s"], r["action"], r["q"], r["n"]) for r in after.collect()) == [(0, 1, 10.5, 1), (1, 1, 10.0, 1), (1, 2, 2.0, 2)]
+    assert "Broadcast" not in after._jdf.queryExecution().executedPlan().toString()
+
+
 def test_fitted_q_matches_brute_force(spark, sf001):
     trans = ep.transitions_table(spark, sf001).select("state", "action", "reward", "next_state", "done").collect()
     got = {(tuple(r.state), r.action): r.q for r in
