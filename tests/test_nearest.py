@@ -71,6 +71,13 @@ def test_top_matches_equal_a_full_product(spark, block_rows):
     assert {tuple(r) for r in got.select("query", "item", "score", "rank").collect()} == want
 
 
+def test_best_places_of_each_row():
+    inf, nan = float("inf"), float("nan")
+    score = np.array([[1.0, 3, 3, 2, 3], [-inf, 5, nan, -inf, -inf], [0, 0, 0, 0, 0]])
+    row, place = nearest._best_places(score, 2)
+    assert list(zip(row.tolist(), place.tolist())) == [(0, 1), (0, 2), (1, 1), (2, 0), (2, 1)]
+
+
 def test_nearest_words(spark):
     words = {"a": [1.0, 0.0], "b": [2.0, 0.1], "c": [0.0, 3.0], "none": [0.0, 0.0]}
     rows = nearest_words(spark.createDataFrame(list(words.items()), "word string, vector array<double>"), 2).collect()
