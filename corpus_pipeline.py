@@ -18,15 +18,11 @@ from quarry.llm.language import UNDETERMINED, fit_languages, predict_language
 from quarry.llm.lines import drop_repeated_lines
 from quarry.llm.near import near_duplicates
 from quarry.llm.pieces import default_model, encode_texts
+from quarry.llm.sieve import without
 from quarry.session import job_dir
 from quarry.sources.tables import table_path
 
 
-def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """Rows whose ``row_id`` isn't among ``gone``."""
-    return docs.join(gone.select("row_id").distinct().hint("shuffle_hash"), "row_id", "left_anti")
-
-
 def _texts() -> Column:
     """One row per form of a document: its text and, if that was cut, the uncut text too."""
     return F.explode(F.when(F.col("whole").isNull(), F.array("text")).otherwise(F.array("text", "whole"))).alias("text")
@@ -70,13 +66,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     keyed = docs.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id").alias("key"), _texts())
     keyed = keyed.select(F.struct("key.*", F.xxhash64("text").alias("form")).alias("key"), "text")
     groups = near_duplicates(keyed, id_col="key", size=5, percent=80)
-    return _without(docs, groups.where("component_id.row_id <> key.row_id").select("key.row_id"))
+    return without(docs, groups.where("component_id.row_id <> key.row_id").select("key.row_id"), "row_id")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item of six words or more; shorter ones occur in clean documents by chance."""
     items = spark.read.parquet(table_path(data_dir, "benchmark")).where(F.regexp_count("text", F.lit(r"[0-9A-Za-z\P{ASCII}]+")) >= 6)
-    return _without(docs.drop("whole"), find_items(docs.select("row_id", _texts()), items, id_col="row_id"))
+    return without(docs.drop("whole"), find_items(docs.select("row_id", _texts()), items, id_col="row_id"), "row_id")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

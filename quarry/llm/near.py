@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
+from quarry.llm.sieve import with_possible, without
 from quarry.llm.words import blocks, hash_shingles, hash_words, mix, text_buffer, with_columns
 from quarry.session import job_dir
 from quarry.sources.tables import table_path
@@ -218,15 +219,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = known.groupBy(*keys).agg(F.min("row").alias("node"), F.min("id").alias("least"))
     detail = (known.select(F.col("row").alias("node"), "id", *keys)
               .join(nodes.select("node"), "node", "left_semi").checkpoint())
-    sets_of = {k: known.select(F.col("row").alias(k), F.col("n").alias(f"n_{k}"), F.size("prefix").alias(f"p_{k}"), F.col("prefix").alias(f"prefix_{k}"))
-               for k in "ab"}
+    copies = known.select("row", *keys).join(nodes, keys).where("row <> node")
 
     def worthwhile(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(sets_of["a"], "a").join(sets_of["b"], "b")
+        both = pairs = pairs.checkpoint()
+        for k in "ab":  # only prefixes that a pair needs are shuffled
+            used = with_possible(known, [F.col("row")], pairs, [F.col(k)]).where("possible")
+            both = both.join(used.select(F.col("row").alias(k), F.col("n").alias(f"n_{k}"), F.size("prefix").alias(f"p_{k}"), F.col("prefix").alias(f"prefix_{k}")), k)
         return promising(both.withColumn("shared", F.size(F.array_intersect("prefix_a", "prefix_b"))), percent).checkpoint()
 
-    own = (known.select(F.col("row").alias("node"), F.col("n").cast("int").alias("n"), F.col("typical").cast("float").alias("typical"), "prefix")
-           .join(detail.select("node"), "node", "left_semi"))
+    own = without(known, copies, "row").select(
+        F.col("row").alias("node"), F.col("n").cast("int").alias("n"), F.col("typical").cast("float").alias("typical"), "prefix")
     # One pass over all prefixes finds each shingle's most typical node and drops those that only one has.
     same = Window.partitionBy("shingle")
     # All that two sets share comes from the first shared shingle on, so enough must be left there.

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_root
+
 PART_BITS = 1 << 15  # what one bitmap of Spark's holds
 PARTS = 1 << 11  # 8 MB in all
 
@@ -28,3 +30,15 @@ def with_possible(rows: DataFrame, keys: list[Column], partners: DataFrame, part
     hit = byte.bitwiseAND(F.pow(F.lit(2), bit % 8).cast("int")) > 0
     return (rows.join(F.broadcast(bitmap), part == F.col("sieve_part"), "left")
             .withColumn("possible", F.coalesce(hit, F.lit(False))).drop("sieve_part", "sieve_bits"))
+
+
+def without(rows: DataFrame, gone: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` isn't among ``gone``; only those that may be are shuffled.
+
+    ``rows`` is read twice, so it should be stored, with the same keys each time.
+    """
+    checkpoint_root(rows.sparkSession)  # makes sure that there is a checkpoint folder
+    gone = gone.select(key).distinct().checkpoint()
+    marked = with_possible(rows, [F.col(key)], gone, [F.col(key)])
+    doubtful = marked.where("possible").join(gone.hint("shuffle_hash"), key, "left_anti")
+    return marked.where("NOT possible").unionByName(doubtful).drop("possible")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from quarry.llm.sieve import with_possible
+from quarry.llm.sieve import with_possible, without
 
 
 def test_only_rows_without_partner_are_held_back(spark):
@@ -17,3 +17,13 @@ def test_only_rows_without_partner_are_held_back(spark):
 def test_without_partners_no_row_is_possible(spark):
     rows = spark.createDataFrame([(None,), (1,)], "id long")
     assert [r["possible"] for r in with_possible(rows, [F.col("id")], rows.limit(0), [F.col("id")]).collect()] == [False, False]
+
+
+def test_rows_that_stay_are_not_shuffled(spark):
+    rows = spark.range(0, 6000, numPartitions=3).withColumn("id", F.when(F.col("id") != 17, F.col("id")))
+    gone = spark.range(0, 6000, 3).union(spark.range(0, 6000, 3))
+    got = [r["id"] for r in without(rows, gone, "id").collect()]
+    want = [None if k == 17 else k for k in range(6000) if k % 3]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    in_place = [k for k in got[:3900] if k is not None]
+    assert in_place == sorted(in_place)
