@@ -1,7 +1,7 @@
 """Tells how differently the sources of each language use words.
 
-Every language gets its own vocabulary and its documents' exact sparse count
-vectors.  The vectors are summed by source, and the sums are compared term by term:
+Every language gets its own vocabulary and exact sparse count vectors of its
+documents, a few neighbouring ones of a source at a time.  The vectors are summed by source, and the sums are compared term by term:
 each source with every other, and with the language as a whole.  Shares are whole
 billionths, so all results are exact.
 """
@@ -17,12 +17,18 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.terms import split_terms, text_blocks
+from quarry.llm.terms import BLOCK_BYTES, split_terms, text_blocks
+from quarry.llm.words import blocks, hash_words, text_buffer
 from quarry.session import job_dir
 from quarry.sources.tables import table_path
 
 # Everything but ASCII letters and non-ASCII characters.
 BREAKS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+_NOT_LETTER = np.ones(256, bool)
+for _low, _high in ((65, 91), (97, 123), (128, 256)):
+    _NOT_LETTER[_low:_high] = False
+_STORED = ["part", "source", "terms"]
+_JOINED_BYTES = 1 << 22  # of text whose documents share count vectors
 _MOST_TERMS = (1 << 31) - 1
 _TERMS_AT_ONCE = 1_000_000
 _BLOCK_BITS = 10  # so many bits of a term's place are left out in naming the block it is compared in
@@ -30,32 +36,67 @@ _BLOCK_BITS = 10  # so many bits of a term's place are left out in naming the bl
 
 def vocabulary_parts(docs: DataFrame, terms_at_once: int) -> list[tuple[str, int]]:
     """Each language and in how many parts its terms are counted, so that a part's vocabulary has a bounded size."""
-    terms = docs.select("lang", F.explode(F.split("text", BREAKS)).alias("term"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            coded = batch.column(0).dictionary_encode()
+            lang = coded.indices.to_numpy()
+            data, offsets = text_buffer(batch.column(1))
+            found = [np.zeros((0, 2), np.uint64)]
+            for low, high in blocks(offsets, BLOCK_BYTES):
+                terms, _, _, firsts = hash_words(data, offsets[low:high + 1], _NOT_LETTER)
+                of = np.repeat(lang[low:high], np.diff(firsts))
+                for k in np.unique(of):
+                    own = np.unique(terms[of == k])
+                    found.append(np.stack([np.full(len(own), k, np.uint64), own], axis=1))
+            code, term = np.concatenate(found).T
+            yield pa.RecordBatch.from_arrays([coded.dictionary.take(pa.array(code.astype(np.int64))), pa.array(term.view(np.int64))], names=["lang", "term"])
+            yield pa.RecordBatch.from_arrays([coded.dictionary, pa.nulls(len(coded.dictionary), pa.int64())], names=["lang", "term"])
+
+    terms = docs.select("lang", "text").mapInArrow(run, "lang string, term long")
     sizes = terms.groupBy("lang").agg(F.approx_count_distinct("term").alias("n")).collect()
     return sorted((r["lang"], 1 + r["n"] // terms_at_once) for r in sizes)
 
 
-def terms_by_part(docs: DataFrame, parts: list[tuple[str, int]]) -> DataFrame:
-    """The terms of each document, repeats included, one row for each part of its language's vocabulary it uses."""
+def _lists(terms: pa.Array, *groups: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The terms of equal ``groups`` as lists, and where each list has its first term."""
+    order = np.lexsort(groups)
+    changes = [g[order][1:] != g[order][:-1] for g in groups]
+    starts = np.flatnonzero(np.append(True, np.any(changes, axis=0))) if len(order) else order
+    return order[starts], pa.ListArray.from_arrays(pa.array(np.append(starts, len(order)), pa.int32()), terms.take(pa.array(order)))
+
+
+def terms_by_part(docs: DataFrame, parts: list[tuple[str, int]], least_docs: int) -> DataFrame:
+    """The terms of neighbouring documents, by ``part`` of their language's vocabulary.
+
+    Rows with a ``source`` hold all terms of its documents, repeats included.  The others tell
+    how many documents have a term: each term is in as many rows as documents, up to ``least_docs``.
+    """
     stops = np.cumsum([n for _, n in parts]).tolist()
     where = {lang: (stop - n, n) for (lang, n), stop in zip(parts, stops)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first_part, n_parts = np.array([where[lang] for lang in batch.column(0).to_pylist()], np.int64).reshape(-1, 2).T
-            for first, block in text_blocks(batch.column(2)):
+            sources = batch.column(1).dictionary_encode()
+            source = sources.indices.to_numpy()
+            for first, block in text_blocks(batch.column(2), _JOINED_BYTES):
                 terms, row = split_terms(block, BREAKS)
                 row += first
                 coded = terms.dictionary_encode()
-                code = np.array([zlib.crc32(t) for t in coded.dictionary.cast(pa.binary()).to_pylist()], np.int64)
-                part = first_part[row] + code[coded.indices.to_numpy()] % n_parts[row]
-                order = np.lexsort((part, row))
-                row, part = row[order], part[order]
-                starts = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (part[1:] != part[:-1]))) if len(row) else row
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(part[starts]), batch.column(1).take(pa.array(row[starts])),
-                     pa.ListArray.from_arrays(pa.array(np.append(starts, len(row)), pa.int32()), terms.take(pa.array(order)))],
-                    names=["part", "source", "terms"])
+                names, code = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+                spread = np.array([zlib.crc32(t) for t in names.cast(pa.binary()).to_pylist()], np.int64) if (n_parts > 1).any() else np.zeros(len(names), np.int64)
+                part = first_part[row] + spread[code] % n_parts[row]
+                at, lists = _lists(terms, source[row], part)
+                yield pa.RecordBatch.from_arrays([pa.array(part[at]), sources.dictionary.take(pa.array(source[row[at]])), lists], names=_STORED)
+                # Each document's distinct terms, then in how many documents of the block each is.
+                row, code = np.divmod(np.unique(row * len(names) + code), max(len(names), 1))
+                found, n = np.unique((first_part[row] + spread[code] % n_parts[row]) * len(names) + code, return_counts=True)
+                n = np.minimum(n, least_docs)
+                part, code = np.divmod(np.repeat(found, n), max(len(names), 1))
+                nth = np.arange(len(code)) - np.repeat(np.cumsum(n) - n, n)
+                at, lists = _lists(names.take(pa.array(code)), nth, part)
+                yield pa.RecordBatch.from_arrays([pa.array(part[at]), pa.nulls(len(at), pa.string()), lists], names=_STORED)
 
     return docs.select("lang", "source", "text").mapInArrow(run, "part long, source string, terms array<string>")
 
@@ -63,17 +104,17 @@ def terms_by_part(docs: DataFrame, parts: list[tuple[str, int]]) -> DataFrame:
 def count_terms(rows: DataFrame, least_docs: int) -> DataFrame:
     """``source``, ``place`` of the term in the vocabulary, ``term`` and ``n``, how often the source's documents have it.
 
-    The vocabulary holds all terms that at least ``least_docs`` rows have.
+    ``rows`` come from ``terms_by_part``.  The vocabulary holds all terms that at least ``least_docs`` documents have.
     """
     spark = rows.sparkSession
     # An empty vocabulary can't be fitted.  The empty term, which no text has, prevents that.
     filler = spark.range(least_docs).select(F.array(F.lit("")).alias("terms"))
     model = (CountVectorizer(inputCol="terms", outputCol="vector", minDF=least_docs, vocabSize=_MOST_TERMS)
-             .fit(rows.select(F.array_distinct("terms").alias("terms")).unionByName(filler)))
-    names = model.vocabulary
-    vocabulary = pa.table({"place": pa.array(np.arange(len(names), dtype=np.int32)), "term": pa.array(names, pa.string())})
+             .fit(rows.where("source IS NULL").select("terms").unionByName(filler)))
+    names = pa.array(model.vocabulary, pa.string())
+    vocabulary = pa.table({"place": pa.array(np.arange(len(names), dtype=np.int32)), "term": names})
     vector = F.unwrap_udt("vector")
-    sums = (model.transform(rows).select("source", F.explode(F.arrays_zip(vector["indices"].alias("place"), vector["values"].alias("n"))).alias("entry"))
+    sums = (model.transform(rows.where("source IS NOT NULL")).select("source", F.explode(F.arrays_zip(vector["indices"].alias("place"), vector["values"].alias("n"))).alias("entry"))
             .groupBy("source", F.col("entry.place").alias("place")).agg(F.sum("entry.n").cast("long").alias("n")))
     return sums.join(spark.createDataFrame(vocabulary), "place")
 
@@ -153,7 +194,7 @@ def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "
     folder = job_dir(spark, "divergence")
     docs = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(k) for k, c in (("lang", lang_col), ("source", source_col), ("text", text_col))))
     parts = vocabulary_parts(docs, terms_at_once)
-    terms_by_part(docs, parts).write.partitionBy("part").parquet(f"{folder}/terms")
+    terms_by_part(docs, parts, least_docs).write.partitionBy("part").parquet(f"{folder}/terms")
     schema = "source string, terms array<string>"
     stored = spark.read.schema(f"{schema}, part long").parquet(f"{folder}/terms")
     counts = spark.createDataFrame([], "source string, place int, n long, term string, key long, lang string")

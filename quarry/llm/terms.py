@@ -11,13 +11,13 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 1 << 20
 
 
-def text_blocks(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """First row and rows of blocks of about 1 MB of text, or of a single longer text."""
+def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """First row and rows of blocks of up to ``limit`` bytes of text (1 MB), or of a single longer text."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
     row = 0
     while row < len(column):
         before = int(ends[row - 1]) if row else 0
-        stop = max(row + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, "right")))
+        stop = max(row + 1, int(np.searchsorted(ends, before + limit, "right")))
         yield row, column.slice(row, stop - row)
         row = stop
 

@@ -25,3 +25,11 @@ def test_odd_rows_and_split_vocabularies(spark, tmp_path, terms_at_once):
 
 def test_empty_table(spark):
     assert divergence.source_divergence(spark.createDataFrame([], "text string, lang string, source string")).count() == 0
+
+
+def test_neighbouring_documents_share_rows(spark):
+    docs = spark.createDataFrame([("de", "a", "hut Baum hut"), ("de", "a", "hut"), ("de", "b", "hut zug"), ("de", "a", "hut")] * 50,
+                                 "lang string, source string, text string").coalesce(1)
+    rows = [(r["source"], sorted(r["terms"])) for r in divergence.terms_by_part(docs, [("de", 1)], 3).collect()]
+    assert sorted(rows, key=str) == sorted([
+        ("a", ["baum"] * 50 + ["hut"] * 200), ("b", ["hut"] * 50 + ["zug"] * 50), *[(None, ["baum", "hut", "zug"])] * 3], key=str)
