@@ -17,23 +17,29 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.terms import BLOCK_BYTES, split_terms, text_blocks
-from quarry.llm.words import blocks, hash_words, text_buffer
+from quarry.llm.terms import BLOCK_BYTES
+from quarry.llm.words import LOWER, blocks, hash_words, text_buffer
 from quarry.session import job_dir
 from quarry.sources.tables import table_path
 
-# Everything but ASCII letters and non-ASCII characters.
-BREAKS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# Everything but ASCII letters and the bytes of non-ASCII characters.
 _NOT_LETTER = np.ones(256, bool)
 for _low, _high in ((65, 91), (97, 123), (128, 256)):
     _NOT_LETTER[_low:_high] = False
-_STORED = ["part", "source", "terms"]
-_JOINED_BYTES = 1 << 22  # of text whose documents share count vectors
+_STORED = ["part", "source", "times", "terms"]
+_JOINED_BYTES = 1 << 23  # of text whose documents share count vectors
 _MOST_TERMS = (1 << 31) - 1
 _TERMS_AT_ONCE = 1_000_000
 _BLOCK_BITS = 10  # so many bits of a term's place are left out in naming the block it is compared in
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order and how often each occurs; sorting is much faster here than ``np.unique``."""
+    values = np.sort(values)
+    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, np.int64)
+    return values[starts], np.diff(np.append(starts, len(values)))
+
+
 def vocabulary_parts(docs: DataFrame, terms_at_once: int) -> list[tuple[str, int]]:
     """Each language and in how many parts its terms are counted, so that a part's vocabulary has a bounded size."""
 
@@ -42,15 +48,15 @@ def vocabulary_parts(docs: DataFrame, terms_at_once: int) -> list[tuple[str, int
             coded = batch.column(0).dictionary_encode()
             lang = coded.indices.to_numpy()
             data, offsets = text_buffer(batch.column(1))
-            found = [np.zeros((0, 2), np.uint64)]
+            found = [[np.zeros(0, np.uint64)] for _ in coded.dictionary]
             for low, high in blocks(offsets, BLOCK_BYTES):
                 terms, _, _, firsts = hash_words(data, offsets[low:high + 1], _NOT_LETTER)
                 of = np.repeat(lang[low:high], np.diff(firsts))
-                for k in np.unique(of):
-                    own = np.unique(terms[of == k])
-                    found.append(np.stack([np.full(len(own), k, np.uint64), own], axis=1))
-            code, term = np.concatenate(found).T
-            yield pa.RecordBatch.from_arrays([coded.dictionary.take(pa.array(code.astype(np.int64))), pa.array(term.view(np.int64))], names=["lang", "term"])
+                for k in np.unique(lang[low:high]):
+                    found[k].append(_distinct(terms[of == k])[0])
+            for k, own in enumerate(found):
+                term, _ = _distinct(np.concatenate(own))
+                yield pa.RecordBatch.from_arrays([coded.dictionary.take(pa.array(np.full(len(term), k))), pa.array(term.view(np.int64))], names=["lang", "term"])
             yield pa.RecordBatch.from_arrays([coded.dictionary, pa.nulls(len(coded.dictionary), pa.int64())], names=["lang", "term"])
 
     terms = docs.select("lang", "text").mapInArrow(run, "lang string, term long")
@@ -58,18 +64,34 @@ def vocabulary_parts(docs: DataFrame, terms_at_once: int) -> list[tuple[str, int
     return sorted((r["lang"], 1 + r["n"] // terms_at_once) for r in sizes)
 
 
-def _lists(terms: pa.Array, *groups: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """The terms of equal ``groups`` as lists, and where each list has its first term."""
-    order = np.lexsort(groups)
-    changes = [g[order][1:] != g[order][:-1] for g in groups]
-    starts = np.flatnonzero(np.append(True, np.any(changes, axis=0))) if len(order) else order
+def letter_terms(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """All terms of the texts ``data[offsets[i]:offsets[i + 1]]`` in order, A-Z lower-cased, and the text of each."""
+    part, starts = data[offsets[0]:offsets[-1]], offsets - offsets[0]
+    inside = ~_NOT_LETTER[part]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    heads = starts[:-1][starts[:-1] < len(part)]
+    begins[heads] = inside[heads]  # no term goes on into the next text
+    letters = LOWER[part[inside]]
+    first = np.append(np.flatnonzero(begins[inside]), len(letters)).astype(np.int64)
+    terms = pa.LargeStringArray.from_buffers(len(first) - 1, pa.py_buffer(first), pa.py_buffer(letters))
+    return terms.cast(pa.string()), np.repeat(np.arange(len(starts) - 1), np.diff(np.searchsorted(np.flatnonzero(begins), starts)))
+
+
+def _lists(terms: pa.Array, group: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The terms of each ``group`` as a list, and where each list has its first term."""
+    group = group.astype(np.min_scalar_type(group.max(initial=0)))  # short numbers are sorted faster
+    order = np.argsort(group, kind="stable")
+    starts = np.flatnonzero(np.append(True, group[order][1:] != group[order][:-1])) if len(order) else order
     return order[starts], pa.ListArray.from_arrays(pa.array(np.append(starts, len(order)), pa.int32()), terms.take(pa.array(order)))
 
 
-def terms_by_part(docs: DataFrame, parts: list[tuple[str, int]], least_docs: int) -> DataFrame:
+def terms_by_part(docs: DataFrame, parts: list[tuple[str, int]], least_docs: int, fold: bool = False) -> DataFrame:
     """The terms of neighbouring documents, by ``part`` of their language's vocabulary.
 
-    Rows with a ``source`` hold all terms of its documents, repeats included.  The others tell
+    Rows with a ``source`` hold all terms of its documents, repeats included.  With ``fold``, a row has a
+    term only once and stands for ``times`` such rows, a power of two: of a term that occurs five times there is one
+    in a row for four and one in a row for one.  Rows without a source tell
     how many documents have a term: each term is in as many rows as documents, up to ``least_docs``.
     """
     stops = np.cumsum([n for _, n in parts]).tolist()
@@ -80,25 +102,31 @@ def terms_by_part(docs: DataFrame, parts: list[tuple[str, int]], least_docs: int
             first_part, n_parts = np.array([where[lang] for lang in batch.column(0).to_pylist()], np.int64).reshape(-1, 2).T
             sources = batch.column(1).dictionary_encode()
             source = sources.indices.to_numpy()
-            for first, block in text_blocks(batch.column(2), _JOINED_BYTES):
-                terms, row = split_terms(block, BREAKS)
-                row += first
+            data, offsets = text_buffer(batch.column(2))
+            for low, high in blocks(offsets, _JOINED_BYTES):
+                terms, row = letter_terms(data, offsets[low:high + 1])
+                row += low
                 coded = terms.dictionary_encode()
                 names, code = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
                 spread = np.array([zlib.crc32(t) for t in names.cast(pa.binary()).to_pylist()], np.int64) if (n_parts > 1).any() else np.zeros(len(names), np.int64)
+                size = max(len(names), 1)
                 part = first_part[row] + spread[code] % n_parts[row]
-                at, lists = _lists(terms, source[row], part)
-                yield pa.RecordBatch.from_arrays([pa.array(part[at]), sources.dictionary.take(pa.array(source[row[at]])), lists], names=_STORED)
+                found, n = _distinct((part * len(sources.dictionary) + source[row]) * size + code)
+                for times in (1 << np.arange(int(n.max(initial=0)).bit_length())).tolist() if fold else [1]:
+                    group, own = np.divmod(found[n & times > 0] if fold else np.repeat(found, n), size)
+                    at, lists = _lists(names.take(pa.array(own)), group)
+                    part, of = np.divmod(group[at], max(len(sources.dictionary), 1))
+                    yield pa.RecordBatch.from_arrays([pa.array(part), sources.dictionary.take(pa.array(of)), pa.array(np.full(len(at), times)), lists], names=_STORED)
                 # Each document's distinct terms, then in how many documents of the block each is.
-                row, code = np.divmod(np.unique(row * len(names) + code), max(len(names), 1))
-                found, n = np.unique((first_part[row] + spread[code] % n_parts[row]) * len(names) + code, return_counts=True)
+                row, code = np.divmod(_distinct(row * size + code)[0], size)
+                found, n = _distinct((first_part[row] + spread[code] % n_parts[row]) * size + code)
                 n = np.minimum(n, least_docs)
-                part, code = np.divmod(np.repeat(found, n), max(len(names), 1))
+                part, code = np.divmod(np.repeat(found, n), size)
                 nth = np.arange(len(code)) - np.repeat(np.cumsum(n) - n, n)
-                at, lists = _lists(names.take(pa.array(code)), nth, part)
-                yield pa.RecordBatch.from_arrays([pa.array(part[at]), pa.nulls(len(at), pa.string()), lists], names=_STORED)
+                at, lists = _lists(names.take(pa.array(code)), part * least_docs + nth)
+                yield pa.RecordBatch.from_arrays([pa.array(part[at]), pa.nulls(len(at), pa.string()), pa.array(np.ones(len(at), np.int64)), lists], names=_STORED)
 
-    return docs.select("lang", "source", "text").mapInArrow(run, "part long, source string, terms array<string>")
+    return docs.select("lang", "source", "text").mapInArrow(run, "part long, source string, times long, terms array<string>")
 
 
 def count_terms(rows: DataFrame, least_docs: int) -> DataFrame:
@@ -114,8 +142,8 @@ def count_terms(rows: DataFrame, least_docs: int) -> DataFrame:
     names = pa.array(model.vocabulary, pa.string())
     vocabulary = pa.table({"place": pa.array(np.arange(len(names), dtype=np.int32)), "term": names})
     vector = F.unwrap_udt("vector")
-    sums = (model.transform(rows.where("source IS NOT NULL")).select("source", F.explode(F.arrays_zip(vector["indices"].alias("place"), vector["values"].alias("n"))).alias("entry"))
-            .groupBy("source", F.col("entry.place").alias("place")).agg(F.sum("entry.n").cast("long").alias("n")))
+    sums = (model.transform(rows.where("source IS NOT NULL")).select("source", "times", F.explode(F.arrays_zip(vector["indices"].alias("place"), vector["values"].alias("n"))).alias("entry"))
+            .groupBy("source", F.col("entry.place").alias("place")).agg(F.sum(F.col("entry.n") * F.col("times")).cast("long").alias("n")))
     return sums.join(spark.createDataFrame(vocabulary), "place")
 
 
@@ -194,8 +222,8 @@ def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "
     folder = job_dir(spark, "divergence")
     docs = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(k) for k, c in (("lang", lang_col), ("source", source_col), ("text", text_col))))
     parts = vocabulary_parts(docs, terms_at_once)
-    terms_by_part(docs, parts, least_docs).write.partitionBy("part").parquet(f"{folder}/terms")
-    schema = "source string, terms array<string>"
+    terms_by_part(docs, parts, least_docs, fold=True).write.partitionBy("part").parquet(f"{folder}/terms")
+    schema = "source string, times long, terms array<string>"
     stored = spark.read.schema(f"{schema}, part long").parquet(f"{folder}/terms")
     counts = spark.createDataFrame([], "source string, place int, n long, term string, key long, lang string")
     for part, lang in enumerate(lang for lang, n in parts for _ in range(n)):

@@ -33,3 +33,15 @@ def test_neighbouring_documents_share_rows(spark):
     rows = [(r["source"], sorted(r["terms"])) for r in divergence.terms_by_part(docs, [("de", 1)], 3).collect()]
     assert sorted(rows, key=str) == sorted([
         ("a", ["baum"] * 50 + ["hut"] * 200), ("b", ["hut"] * 50 + ["zug"] * 50), *[(None, ["baum", "hut", "zug"])] * 3], key=str)
+
+
+def test_repeated_terms_are_stored_once_for_each_power_of_two(spark):
+    docs = spark.createDataFrame([("de", "a", "hut Baum hut"), ("de", "a", "hut"), ("de", "b", "hut zug"), ("de", "a", "hut")] * 50,
+                                 "lang string, source string, text string").coalesce(1)
+    rows = divergence.terms_by_part(docs, [("de", 1)], 3, fold=True).where("source IS NOT NULL").collect()
+    assert sum(len(r["terms"]) for r in rows) == 3 + 3 + 3 + 3  # 50 and 200 have three bits each
+    found = {}
+    for r in rows:
+        for term in r["terms"]:
+            found[r["source"], term] = found.get((r["source"], term), 0) + r["times"]
+    assert found == {("a", "baum"): 50, ("a", "hut"): 200, ("b", "hut"): 50, ("b", "zug"): 50}
